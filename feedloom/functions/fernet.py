@@ -59,6 +59,22 @@ def _urlsafe_b64(binary: Column) -> Column:
     return F.translate(F.regexp_replace(F.base64(binary), "[\r\n]", ""), "+/", "-_")
 
 
+def token_header(at_seconds: Column | None = None) -> Column:
+    """Version byte and 8-byte big-endian token time (the query's current time by default)."""
+    seconds = at_seconds if at_seconds is not None else F.unix_seconds(F.current_timestamp())
+    return F.concat(F.lit(VERSION), F.unhex(F.lpad(F.hex(seconds.cast("long")), 16, "0")))
+
+
+def seal(c: str | Column, key: str | FernetKey) -> Column:
+    """IV followed by the AES-128-CBC ciphertext of the text's UTF-8 bytes, with a random IV."""
+    return F.aes_encrypt(F.encode(as_col(c), "UTF-8"), F.lit(_key(key).encryption), F.lit("CBC"), F.lit("PKCS"))
+
+
+def token_from_sealed(header: Column, body: Column, key: str | FernetKey) -> Column:
+    """The token text for a sealed body; ``body`` must be bound once (it appears twice)."""
+    return _urlsafe_b64(F.concat(header, body, _key(key).hmac(F.concat(header, body))))
+
+
 def fernet_encrypt(c: str | Column, key: str | FernetKey, at_seconds: Column | None = None) -> Column:
     """Encrypt the UTF-8 bytes of a text column into Fernet tokens.
 
@@ -68,17 +84,11 @@ def fernet_encrypt(c: str | Column, key: str | FernetKey, at_seconds: Column | N
     """
     k = _key(key)
     c = as_col(c)
-    seconds = at_seconds if at_seconds is not None else F.unix_seconds(F.current_timestamp())
-    header = F.concat(F.lit(VERSION), F.unhex(F.lpad(F.hex(seconds.cast("long")), 16, "0")))
-    # IV followed by the ciphertext, with a random IV from a secure source.
-    sealed = F.aes_encrypt(F.encode(c, "UTF-8"), F.lit(k.encryption), F.lit("CBC"), F.lit("PKCS"))
+    header = token_header(at_seconds)
     # Bind the ciphertext once: it appears in the token and in its MAC, and a
     # second evaluation would draw a different IV.
-    token = F.transform(
-        F.array(sealed),
-        lambda body: F.concat(header, body, k.hmac(F.concat(header, body))),
-    )[0]
-    return F.when(c.isNotNull(), _urlsafe_b64(token))
+    token = F.transform(F.array(seal(c, k)), lambda body: token_from_sealed(header, body, k))[0]
+    return F.when(c.isNotNull(), token)
 
 
 def fernet_decrypt(c: str | Column, key: str | FernetKey, strict: bool = True) -> Column:
@@ -89,24 +99,28 @@ def fernet_decrypt(c: str | Column, key: str | FernetKey, strict: bool = True) -
     """
     k = _key(key)
     c = as_col(c)
+
+    refused = F.raise_error(F.lit("Fernet token refused: bad MAC, version or length")).cast("string")
+
+    def open_token(raw: Column) -> Column:
+        size = F.octet_length(raw)
+        signed = raw.substr(F.lit(1), size - F.lit(32))
+        mac = raw.substr(size - F.lit(31), F.lit(32))
+        sealed = raw.substr(F.lit(10), size - F.lit(41))
+        valid = (
+            raw.isNotNull()
+            & (size >= F.lit(OVERHEAD + 16))
+            & ((size - F.lit(OVERHEAD)) % 16 == 0)
+            & (raw.substr(F.lit(1), F.lit(1)) == F.lit(VERSION))
+            & (k.hmac(signed) == mac)
+        )
+        plain = F.decode(F.try_aes_decrypt(sealed, F.lit(k.encryption), F.lit("CBC"), F.lit("PKCS")), "UTF-8")
+        return F.when(F.coalesce(valid, F.lit(False)), plain).otherwise(None if not strict else refused)
+
+    # Decode once and reference the result once: every check and the
+    # decryption read the same bytes, and nothing is evaluated twice.
     raw = F.try_to_binary(F.translate(c, "-_", "+/"), F.lit("base64"))
-    size = F.octet_length(raw)
-    signed = raw.substr(F.lit(1), size - F.lit(32))
-    mac = raw.substr(size - F.lit(31), F.lit(32))
-    sealed = raw.substr(F.lit(10), size - F.lit(41))
-    valid = (
-        raw.isNotNull()
-        & (size >= F.lit(OVERHEAD + 16))
-        & ((size - F.lit(OVERHEAD)) % 16 == 0)
-        & (raw.substr(F.lit(1), F.lit(1)) == F.lit(VERSION))
-        & (k.hmac(signed) == mac)
-    )
-    plain = F.when(valid, F.try_aes_decrypt(sealed, F.lit(k.encryption), F.lit("CBC"), F.lit("PKCS")))
-    text = F.decode(plain, "UTF-8")
-    if not strict:
-        return F.when(c.isNotNull(), text)
-    refused = F.raise_error(F.lit("Fernet token refused: bad MAC, version or length"))
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(valid, text).otherwise(refused.cast("string"))
+    return F.when(c.isNotNull(), F.transform(F.array(raw), open_token)[0])
 
 
 def fernet_token_length(n_bytes: int) -> int:

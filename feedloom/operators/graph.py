@@ -107,22 +107,76 @@ def pagerank(
     return ranks.select("v", "rank")
 
 
-def two_hop_reach(edges: DataFrame) -> DataFrame:
-    """Per source: distinct direct targets, and distinct vertices within two hops (itself excluded).
-
-    ``edges`` has ``src`` and ``dst``; repeats and self-loops are dropped
-    first. Two-hop paths come from joining the distinct edge table with
-    itself on the middle vertex; adaptive execution splits the partitions
-    of very busy middle vertices, and the (src, target) pairs are reduced
-    by a distinct aggregate that combines map-side.
+def two_hop_reach(edges: DataFrame, heavy_out_degree: int = 1000) -> DataFrame:
+    """Per source: distinct direct targets (``reach_1``) and distinct vertices within two hops (``reach_2``).
+
+    ``edges`` has ``src`` and ``dst``; repeats and self-loops are dropped.
+    The count is exact without listing every path through a busy middle
+    vertex. Middles with at most ``heavy_out_degree`` targets are *light*:
+    paths through them are listed, at most that many per incoming edge.
+    For *heavy* middles (at most ``|E| / heavy_out_degree`` of them), a
+    source reaches their whole target set, so for each distinct set of
+    heavy neighbours the union of their targets is sized once, and only
+    the light pairs already inside that union are discounted:
+
+        reach_2(s) = |P(s) minus H(s)| + |H(s) minus {s}|
+
+    where P(s) holds the direct and light two-hop targets (s excluded) and
+    H(s) the targets of the heavy vertices s points to.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    direct = e.groupBy("src").agg(F.count(F.lit(1)).alias("reach_1"))
-    second = (
-        e.alias("a")
-        .join(e.alias("b"), F.col("a.dst") == F.col("b.src"))
-        .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
+    degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    heavy = degree.where(F.col("out") > heavy_out_degree).select(F.col("src").alias("x"))
+    tagged = e.join(heavy.withColumn("heavy", F.lit(True)), e["src"] == heavy["x"], "left").select(
+        "src", "dst", F.coalesce("heavy", F.lit(False)).alias("heavy")
+    )
+    light_out = tagged.where(~F.col("heavy")).select(F.col("src").alias("x"), F.col("dst").alias("v"))
+    heavy_out = tagged.where(F.col("heavy")).select(F.col("src").alias("x"), F.col("dst").alias("v"))
+
+    direct = degree.select(F.col("src").alias("s"), F.col("out").alias("reach_1"))
+    pairs = e.select(F.col("src").alias("s"), F.col("dst").alias("x"))
+    via_light = pairs.join(light_out, "x").select("s", "v")
+    light_pairs = (
+        pairs.select("s", F.col("x").alias("v")).unionByName(via_light).where(F.col("s") != F.col("v")).distinct()
+    )
+    heavy_links = pairs.join(heavy, "x", "left_semi")  # (s, x) with x heavy
+    covered = (
+        light_pairs.join(heavy_out, "v")
+        .join(heavy_links, ["s", "x"], "left_semi")
+        .select("s", "v")
+        .distinct()
+    )
+    light_only = light_pairs.join(covered, ["s", "v"], "left_anti").groupBy("s").agg(
+        F.count(F.lit(1)).alias("light_only")
+    )
+    # Each source's set of heavy neighbours has at most |heavy| members.
+    signatures = heavy_links.groupBy("s").agg(F.sort_array(F.collect_set("x")).alias("sig"))
+    union_sizes = (
+        signatures.select("sig").distinct()
+        .select("sig", F.explode("sig").alias("x"))
+        .join(heavy_out, "x")
+        .select("sig", "v")
+        .distinct()
+        .groupBy("sig")
+        .agg(F.count(F.lit(1)).alias("union_size"))
+    )
+    reaches_self = (
+        heavy_links.join(heavy_out, (heavy_links["x"] == heavy_out["x"]) & (heavy_out["v"] == heavy_links["s"]), "left_semi")
+        .select("s")
+        .distinct()
+        .withColumn("self", F.lit(1))
+    )
+    heavy_part = (
+        signatures.join(union_sizes, "sig")
+        .join(reaches_self, "s", "left")
+        .select("s", (F.col("union_size") - F.coalesce("self", F.lit(0))).alias("heavy_part"))
+    )
+    return (
+        direct.join(light_only, "s", "left")
+        .join(heavy_part, "s", "left")
+        .select(
+            F.col("s").alias("src"),
+            "reach_1",
+            (F.coalesce("light_only", F.lit(0)) + F.coalesce("heavy_part", F.lit(0))).alias("reach_2"),
+        )
     )
-    within_two = e.unionByName(second).distinct().groupBy("src").agg(F.count(F.lit(1)).alias("reach_2"))
-    return direct.join(within_two, "src")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.fernet import FernetKey, fernet_decrypt, fernet_encrypt
+from feedloom.functions.fernet import FernetKey, fernet_decrypt, fernet_encrypt, seal, token_from_sealed, token_header
 
 SUFFIX = "_en"
 
@@ -15,11 +15,18 @@ SUFFIX = "_en"
 def encrypt_columns(df: DataFrame, cols: Sequence[str], key: str | FernetKey) -> DataFrame:
     """Drop each listed column and append ``<name>_en`` holding its Fernet token.
 
-    One projection; the encryption runs in the JVM. Null stays null.
+    The ciphertexts are produced by a generator (one output row per input
+    row), so each is computed once and the token projection that uses it
+    twice (token and MAC) stays in whole-stage code generation. Null stays null.
     """
     k = key if isinstance(key, FernetKey) else FernetKey(key)
     keep = [F.col(f"`{c}`") for c in df.columns if c not in cols]
-    return df.select(*keep, *[fernet_encrypt(c, k).alias(f"{c}{SUFFIX}") for c in cols])
+    sealed = F.struct(*[seal(c, k).alias(f"__sealed{i}") for i, c in enumerate(cols)])
+    staged = df.select(*keep, F.inline(F.array(sealed)))
+    header = token_header()
+    return staged.select(
+        *keep, *[token_from_sealed(header, F.col(f"__sealed{i}"), k).alias(f"{c}{SUFFIX}") for i, c in enumerate(cols)]
+    )
 
 
 def decrypt_columns(df: DataFrame, cols: Sequence[str], key: str | FernetKey, strict: bool = True) -> DataFrame:

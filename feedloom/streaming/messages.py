@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedloom.functions.times import feed_time, utc_date
 from feedloom.plans.messages import message_table
@@ -30,66 +27,69 @@ def ingest_messages(stream: DataFrame, table_path: str, checkpoint: str, trigger
     return _start(writer, trigger_once)
 
 
-FIRST_DELIVERY_COLUMNS = ("msgId", "createdAt", "message", "senderId", "receiverId", "fetched_at")
-FIRST_DELIVERY_SCHEMA = (
-    "msgId string, createdAt timestamp, message string, senderId string, receiverId string, fetched_at timestamp"
-)
-
-
 def dedup_messages(
     stream: DataFrame,
-    table_path: str,
+    table_root: str,
     checkpoint: str,
-    redelivery_horizon: str = "7 days",
+    redelivery_horizon_days: int = 7,
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Keep only the first delivery of each message id (earliest ``fetched_at``).
 
-    Keyed state per id, held in the state store and checkpointed, records
-    that an id was emitted; a restart never emits it again. Within one
-    micro-batch the earliest row of an id wins, so the result does not
-    depend on how rows are split into batches, given the feed arrives in
-    ``fetched_at`` order. State of an id is dropped once the ``fetched_at``
-    watermark passes ``redelivery_horizon`` beyond its delivery, bounding
-    the state to ids seen within that horizon.
+    Each micro-batch reduces its rows to the earliest delivery per id (an
+    aggregate that combines map-side), then drops ids already emitted by
+    earlier batches and writes the rest under ``batch=<id>/fetch_day=<day>``.
+    The emitted table is the keyed state: it is durable, and a replayed
+    batch overwrites its own folder and ignores its own earlier output, so
+    a restart never emits an id twice. Redeliveries arrive within
+    ``redelivery_horizon_days`` of the first delivery, so the anti join
+    reads only the fetch days in that horizon. The result does not depend
+    on how rows are split into batches, given the feed arrives in
+    ``fetched_at`` order. Read the table with :func:`read_first_deliveries`.
     """
-    columns = list(FIRST_DELIVERY_COLUMNS)
-    order = ["fetched_at", "createdAt", "senderId", "receiverId", "message"]
-
-    def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Emit an id's earliest row the first time the id is seen; afterwards nothing.
-        if state.hasTimedOut:
-            state.remove()
+    spark = stream.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        from feedloom.plans.messages import distinct_messages
+
+        firsts = (
+            distinct_messages(batch)
+            .select(
+                F.col("id").alias("msgId"), "createdAt", "message", "senderId", "receiverId", "fetched_at",
+                utc_date("fetched_at").alias("fetch_day"),
+            )
+            .persist()
+        )
+        span = firsts.agg(F.min("fetch_day").alias("lo"), F.max("fetch_day").alias("hi")).first()
+        if span.lo is None:
+            firsts.unpersist()
             return
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
-        seen_ms = int(pd.Timestamp(first["fetched_at"].iloc[0]).value // 1_000_000)
-        state.update((seen_ms,))
-        # Expire once the watermark (latest delivery minus the horizon) passes this delivery.
-        state.setTimeoutTimestamp(max(seen_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[columns]
-
-    shaped = message_table(stream).withWatermark("fetched_at", redelivery_horizon)
-    firsts = shaped.groupBy("msgId").applyInPandasWithState(
-        first_delivery,
-        outputStructType=FIRST_DELIVERY_SCHEMA,
-        stateStructType="seen_ms long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = (
-        firsts.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+        try:
+            emitted = spark.read.parquet(table_root)
+        except AnalysisException:
+            emitted = None
+        fresh = firsts
+        if emitted is not None:
+            earlier = emitted.where(
+                (F.col("batch") < batch_id)
+                & (F.col("fetch_day") >= F.date_sub(F.lit(span.lo), redelivery_horizon_days))
+                & (F.col("fetch_day") <= F.lit(span.hi))
+            ).select("msgId")
+            fresh = firsts.join(earlier, "msgId", "left_anti")
+        fresh.write.mode("overwrite").partitionBy("fetch_day").parquet(f"{table_root}/batch={batch_id}")
+        firsts.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _start(writer, trigger_once)
 
 
+def read_first_deliveries(spark: SparkSession, table_root: str) -> DataFrame:
+    """The deduplicated message table written by :func:`dedup_messages`."""
+    return spark.read.parquet(table_root).select(
+        "msgId", "createdAt", "message", "senderId", "receiverId", "fetched_at"
+    )
+
+
 def _write_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id:010d}")

@@ -70,3 +70,17 @@ def test_two_hop_reach_matches_sql(spark, sf001):
     from tests.compare import assert_same
 
     assert_same(graphs.two_hop_reach(spark, sf001), duck(sf001), graphs.TWO_HOP_REACH_SQL)
+
+
+def test_two_hop_reach_does_not_depend_on_the_heavy_threshold(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from feedloom.operators.graph import two_hop_reach
+
+    m = spark.read.parquet(f"{sf001}/message_records.parquet")
+    edges = m.where("senderId IS NOT NULL AND receiverId IS NOT NULL").select(
+        F.col("senderId").alias("src"), F.col("receiverId").alias("dst")
+    )
+    many_heavy = {tuple(r) for r in two_hop_reach(edges, heavy_out_degree=5).collect()}
+    all_light = {tuple(r) for r in two_hop_reach(edges, heavy_out_degree=10**9).collect()}
+    assert many_heavy == all_light
