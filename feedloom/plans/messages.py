@@ -15,6 +15,7 @@ from feedloom.functions.text import code_points, has_email_address, has_phone_nu
 from feedloom.functions.times import feed_time, utc_date, utc_month
 from feedloom.operators.latest import first_delivery
 from feedloom.operators.quality import duplicate_keys
+from feedloom.operators.sessions import sessionize
 from feedloom.plans._sql import feed_time_sql, first_delivery_sql
 from feedloom.sources.tables import message_records
 
@@ -308,20 +309,14 @@ FROM a JOIN c USING (senderId) JOIN z USING (cohort) GROUP BY c.cohort, a.month,
 
 
 def sender_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
-    """Each sender's messages split into sessions at gaps over ``gap_minutes``.
+    """Each sender's messages split into sessions at gaps of more than ``gap_minutes``.
 
-    A gap of exactly ``gap_minutes`` stays in the session: Spark's session
-    window closes ``gap`` after the last event, exclusive, so the gap is
-    widened by one microsecond.
+    Sessionization orders messages per (sender, hour), so the broadcast
+    account's messages spread over many tasks (see :func:`sessionize`).
     """
     m = distinct_messages(message_records(spark, folder), ("createdAt", "senderId"))
-    m = m.where(F.col("senderId").isNotNull() & F.col("createdAt").isNotNull())
-    session = F.session_window("createdAt", f"{gap_minutes} minutes 1 microsecond")
-    return m.groupBy("senderId", session.alias("s")).agg(
-        F.min("createdAt").alias("session_start"),
-        F.max("createdAt").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-    ).select("senderId", "session_start", "session_end", "messages")
+    sessions = sessionize(m, "senderId", "createdAt", gap_minutes * 60)
+    return sessions.withColumnRenamed("events", "messages")
 
 
 SENDER_SESSIONS_SQL = f"""
