@@ -380,12 +380,17 @@ GROUP BY 1, 2 HAVING a_to_b > 0 AND b_to_a > 0
 """
 
 
-def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+def reply_latency(spark: SparkSession, folder: str, bucket_seconds: int = 3600) -> DataFrame:
     """For each message that got a reply: the first reply back and the seconds it took.
 
-    Messages of both directions of a pair are ordered by time, latest first;
-    for a message from s to r, a running minimum over the strictly later
-    messages from r to s (a growing frame, linear per pair) finds its reply.
+    The reply to a message from s to r at time t is the earliest message
+    from r to s strictly after t (smallest id among equal times). The search
+    runs in windows per (conversation pair, time bucket), newest first, with
+    a running minimum over strictly later rows (a growing frame, linear per
+    window). A message whose reply falls in a later bucket takes the
+    earliest opposite-direction message of the pair's later buckets, found
+    on a table with one row per active (pair, bucket). A very busy pair thus
+    spreads over one task per bucket.
     """
     m = distinct_messages(message_records(spark, folder), ("createdAt", "senderId", "receiverId"))
     m = m.where(
@@ -397,23 +402,32 @@ def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("msgId"),
         "senderId",
         "receiverId",
-        "createdAt",
         F.unix_micros("createdAt").alias("us"),
+        F.least("senderId", "receiverId").alias("ua"),
+        F.greatest("senderId", "receiverId").alias("ub"),
         (F.col("senderId") < F.col("receiverId")).alias("forward"),
+    ).withColumn("bk", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000)))
+    candidate = F.struct("us", "msgId")
+    fwd, back = F.when(F.col("forward"), candidate), F.when(~F.col("forward"), candidate)
+    later = Window.partitionBy("ua", "ub", "bk").orderBy(F.desc("us")).rangeBetween(Window.unboundedPreceding, -1)
+    local = m.withColumns({"later_fwd": F.min(fwd).over(later), "later_back": F.min(back).over(later)})
+    buckets = m.groupBy("ua", "ub", "bk").agg(F.min(fwd).alias("first_fwd"), F.min(back).alias("first_back"))
+    after = Window.partitionBy("ua", "ub").orderBy(F.desc("bk")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        "ua", "ub", "bk", F.min("first_fwd").over(after).alias("next_fwd"), F.min("first_back").over(after).alias("next_back")
     )
-    pair = [F.least("senderId", "receiverId"), F.greatest("senderId", "receiverId")]
-    later = Window.partitionBy(*pair).orderBy(F.desc("us")).rangeBetween(Window.unboundedPreceding, -1)
-    candidate_fwd = F.when(F.col("forward"), F.struct("us", "msgId"))
-    candidate_back = F.when(~F.col("forward"), F.struct("us", "msgId"))
-    with_reply = m.withColumn(
-        "reply", F.when(F.col("forward"), F.min(candidate_back).over(later)).otherwise(F.min(candidate_fwd).over(later))
-    )
-    return with_reply.where(F.col("reply").isNotNull()).select(
-        "msgId",
-        "senderId",
-        "receiverId",
-        F.col("reply.msgId").alias("reply_msgId"),
-        ((F.col("reply.us") - F.col("us")) / F.lit(1e6)).alias("reply_seconds"),
+    joined = local.join(buckets, ["ua", "ub", "bk"])
+    reply = F.when(F.col("forward"), F.coalesce("later_back", "next_back")).otherwise(F.coalesce("later_fwd", "next_fwd"))
+    return (
+        joined.withColumn("reply", reply)
+        .where(F.col("reply").isNotNull())
+        .select(
+            "msgId",
+            "senderId",
+            "receiverId",
+            F.col("reply.msgId").alias("reply_msgId"),
+            ((F.col("reply.us") - F.col("us")) / F.lit(1e6)).alias("reply_seconds"),
+        )
     )
 
 

@@ -57,3 +57,9 @@ def test_reference_questions(spark, feed):
     assert U.null_gender_count(spark, feed).first()[0] == 1
 
 
+
+
+def test_reply_latency_does_not_depend_on_bucket_size(spark, sf001):
+    small = {tuple(r) for r in M.reply_latency(spark, sf001, bucket_seconds=60).collect()}
+    whole = {tuple(r) for r in M.reply_latency(spark, sf001, bucket_seconds=10**9).collect()}
+    assert small == whole and small
