@@ -10,9 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feedloom.operators.positional import side_by_side
 from feedloom.operators.quality import duplicate_keys, null_counts, null_profile
+from feedloom.plans._sql import feed_time_sql
 from feedloom.plans.ingest import user_table_of
 from feedloom.plans.messages import daily_message_counts, message_table
 from feedloom.plans.users import (
+    _SUBS_SQL,
     ATTRIBUTE_NULL_CHECKS,
     SUBSCRIPTION_NULL_CHECKS,
     USER_NULL_CHECKS,
@@ -178,3 +180,68 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
             "msg": message_table(message_records(spark, folder)),
         }
     )
+
+
+# Reference SQL (DuckDB): each answer numbered in its stated order, joined on position.
+ANALYTICS_REPORT_SQL = f"""
+WITH {_SUBS_SQL},
+a1 AS (SELECT count(*) AS n, CAST({feed_time_sql('createdAt')} AS DATE) AS d FROM message_records GROUP BY 2),
+a1p AS (SELECT row_number() OVER (ORDER BY n DESC, d ASC NULLS LAST) AS pos, CAST(n AS VARCHAR) AS msg_cnt,
+               coalesce(CAST(d AS VARCHAR), '') AS createdAt_dt FROM a1),
+t1 AS (SELECT DISTINCT userId FROM cur EXCEPT SELECT receiverId FROM message_records WHERE receiverId IS NOT NULL),
+t1p AS (SELECT row_number() OVER (ORDER BY userId) AS pos, userId AS lonely_usrId FROM t1),
+a2p AS (SELECT 1 AS pos, CAST(count(*) FILTER (WHERE status = 'Active') AS VARCHAR) AS actv_sub_cnt FROM subs),
+t2 AS (SELECT DISTINCT userId FROM cursub WHERE status <> 'Active' INTERSECT SELECT senderId FROM message_records),
+t2p AS (SELECT row_number() OVER (ORDER BY userId) AS pos, userId AS freemiuim_userId FROM t2),
+p AS (SELECT pos FROM a1p UNION SELECT pos FROM t1p UNION SELECT pos FROM a2p UNION SELECT pos FROM t2p)
+SELECT coalesce(a1p.msg_cnt, '') AS msg_cnt, coalesce(a1p.createdAt_dt, '') AS createdAt_dt,
+       coalesce(t1p.lonely_usrId, '') AS lonely_usrId, coalesce(a2p.actv_sub_cnt, '') AS actv_sub_cnt,
+       coalesce(t2p.freemiuim_userId, '') AS freemiuim_userId
+FROM p LEFT JOIN a1p USING (pos) LEFT JOIN t1p USING (pos) LEFT JOIN a2p USING (pos) LEFT JOIN t2p USING (pos)
+ORDER BY p.pos
+"""
+
+DQ_REPORT_SQL = f"""
+WITH {_SUBS_SQL},
+un AS (SELECT 1 AS pos, count(*) FILTER (WHERE zipCode IS NULL) AS z, count(*) FILTER (WHERE city IS NULL) AS c,
+              count(*) FILTER (WHERE address IS NULL) AS a, count(*) FILTER (WHERE country IS NULL) AS k,
+              count(*) FILTER (WHERE profile.gender IS NULL) AS g, count(*) FILTER (WHERE profile.income IS NULL) AS i FROM cur),
+sn AS (SELECT 1 AS pos, count(*) FILTER (WHERE amount IS NULL) AS am, count(*) FILTER (WHERE status IS NULL) AS st FROM subs),
+dm AS (SELECT row_number() OVER (ORDER BY id) AS pos, id AS msgId, count(*) AS n FROM message_records GROUP BY id HAVING count(*) > 1),
+du AS (SELECT row_number() OVER (ORDER BY userId) AS pos, userId, count(*) AS n FROM cur GROUP BY userId HAVING count(*) > 1),
+p AS (SELECT pos FROM un UNION SELECT pos FROM dm UNION SELECT pos FROM du)
+SELECT coalesce(CAST(un.z AS VARCHAR), '') AS null_zip_cnt, coalesce(dm.msgId, '') AS msgId,
+       coalesce(CAST(dm.n AS VARCHAR), '') AS dup_msgId_cnt, coalesce(du.userId, '') AS userId,
+       coalesce(CAST(du.n AS VARCHAR), '') AS dup_usrId_cnt, coalesce(CAST(un.g AS VARCHAR), '') AS null_gendr_cnt,
+       coalesce(CAST(un.i AS VARCHAR), '') AS null_income_cnt, coalesce(CAST(sn.am AS VARCHAR), '') AS null_subs_amt_cnt,
+       coalesce(CAST(sn.st AS VARCHAR), '') AS null_subs_status_cnt, coalesce(CAST(un.c AS VARCHAR), '') AS null_city_cnt,
+       coalesce(CAST(un.a AS VARCHAR), '') AS null_addr_cnt, coalesce(CAST(un.k AS VARCHAR), '') AS null_cntry_cnt
+FROM p LEFT JOIN un USING (pos) LEFT JOIN dm USING (pos) LEFT JOIN du USING (pos) LEFT JOIN sn USING (pos)
+ORDER BY p.pos
+"""
+
+_PROFILE_TABLES = {
+    "user": ("cur", ["userId", "createdAt_ts", "updatedAt_ts", "birthDate_ts", "firstName", "lastName", "email", "address",
+                     "zipCode", "city", "country", "fetched_at", "dom"]),
+    "user_attributes": ("cur", ["userId", "profile.gender", "profile.isSmoking", "profile.profession", "profile.income"]),
+    "user_subscription": ("subs", ["userId", "startDate", "endDate", "status", "amount"]),
+    "msg": ("message_records", ["id", "mts", "message", "senderId", "receiverId", "fetched_at"]),
+}
+_PROFILE_NAMES = {
+    "createdAt_ts": "createdAt", "updatedAt_ts": "updatedAt", "birthDate_ts": "birthDate", "dom": "email_domain",
+    "id": "msgId", "mts": "createdAt", "profile.gender": "gender", "profile.isSmoking": "isSmoking",
+    "profile.profession": "profession", "profile.income": "income",
+}
+
+COLUMN_NULL_PROFILE_SQL = f"""
+WITH {_SUBS_SQL},
+curd AS (SELECT *, CASE WHEN email LIKE '%@%' THEN CASE WHEN regexp_matches(split_part(email, '@', 2), '.com')
+                   THEN regexp_extract(split_part(email, '@', 2), '^(.*?).com', 1) ELSE split_part(email, '@', 2) END END AS dom
+         FROM cur),
+mr AS (SELECT *, {feed_time_sql('createdAt')} AS mts FROM message_records)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{_PROFILE_NAMES.get(c, c)}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM {dict(cur='curd', subs='subs', message_records='mr')[src]}"
+    for t, (src, cols) in _PROFILE_TABLES.items()
+    for c in cols
+)
