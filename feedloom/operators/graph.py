@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.session import ensure_checkpoint_dir
+
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct (src, dst) pairs in both directions, without self-loops."""
@@ -30,6 +32,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     long chains. It stops when no label changes. A vertex without edges
     keeps its own id.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     links = undirected(edges).checkpoint()
     labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
     for _ in range(max_rounds):
@@ -67,6 +70,7 @@ def pagerank(
     without edges. Rank mass of vertices without out-edges is spread evenly
     over all vertices. Returns ``v`` and ``rank``; ranks sum to one.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     ends = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v")))
     vertices = (ends if vertices is None else ends.unionByName(vertices.select("v"))).distinct()
     out_weight = edges.groupBy(F.col("src").alias("v")).agg(F.sum("weight").alias("out"))
@@ -124,6 +128,7 @@ def two_hop_reach(edges: DataFrame, heavy_out_degree: int = 1000) -> DataFrame:
     where P(s) holds the direct and light two-hop targets (s excluded) and
     H(s) the targets of the heavy vertices s points to.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     heavy = degree.where(F.col("out") > heavy_out_degree).select(F.col("src").alias("x"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.session import ensure_checkpoint_dir
+
 POS = "pos"
 
 
@@ -19,6 +21,7 @@ def with_position(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     of rows in earlier partitions; that offset table has one row per
     partition, so broadcasting it is bounded by the partition count.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order_by).checkpoint(eager=True)
     tagged = ordered.withColumns({"__part": F.spark_partition_id(), "__id": F.monotonically_increasing_id()})
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

@@ -63,7 +63,9 @@ USER_CURRENT_MERGE_SQL = f"""
 WITH u AS (SELECT id AS userId, {feed_time_sql('createdAt')} AS createdAt, {feed_time_sql('updatedAt')} AS updatedAt,
                   {feed_time_sql('birthDate')} AS birthDate, firstName, lastName, email, address, zipCode, city, country,
                   profile, subscription, fetched_at FROM user_records),
-r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY updatedAt DESC, fetched_at DESC) AS rn
+r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY updatedAt DESC, fetched_at DESC, createdAt DESC NULLS LAST,
+                  birthDate DESC NULLS LAST, firstName DESC NULLS LAST, lastName DESC NULLS LAST, email DESC NULLS LAST,
+                  address DESC NULLS LAST, zipCode DESC NULLS LAST, city DESC NULLS LAST, country DESC NULLS LAST) AS rn
       FROM u WHERE updatedAt IS NOT NULL)
 SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
 """

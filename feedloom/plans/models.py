@@ -20,6 +20,7 @@ from feedloom.functions.text import code_points
 from feedloom.functions.times import utc_date
 from feedloom.plans.messages import distinct_messages
 from feedloom.plans.users import attribute_table, current_subscription_rows, current_users, subscription_table
+from feedloom.session import ensure_checkpoint_dir
 from feedloom.sources.tables import message_records, user_records
 
 SEED = 7
@@ -71,6 +72,7 @@ def subscription_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
     out 20% give the reported area under the ROC curve (``holdout_auc``,
     the same on every row). Every current user is scored, labelled or not.
     """
+    ensure_checkpoint_dir(spark)
     features = churn_features(current_users(user_records(spark, folder)), distinct_messages(message_records(spark, folder))).checkpoint()
     labelled = features.where(F.col("label").isNotNull())
     train, test = labelled.randomSplit([0.8, 0.2], seed=SEED)
@@ -118,6 +120,7 @@ def sender_behaviour_clusters(spark: SparkSession, folder: str, k: int = 3) -> D
     Clusters are numbered by increasing mean messages per sender, so the
     last cluster holds the broadcast-like senders.
     """
+    ensure_checkpoint_dir(spark)
     feats = sender_features(distinct_messages(message_records(spark, folder))).checkpoint()
     cols = ["active_days", "per_day", "busiest_day", "messages", "reach", "mean_length"]
     logged = feats.select("senderId", *cols, *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in cols])
