@@ -12,21 +12,27 @@ from feedloom.functions.fernet import FernetKey, fernet_decrypt, fernet_encrypt,
 SUFFIX = "_en"
 
 
-def encrypt_columns(df: DataFrame, cols: Sequence[str], key: str | FernetKey) -> DataFrame:
-    """Drop each listed column and append ``<name>_en`` holding its Fernet token.
+def encrypt_columns(
+    df: DataFrame, cols: Sequence[str], key: str | FernetKey, in_place: bool = False
+) -> DataFrame:
+    """Replace each listed column by ``<name>_en`` holding its Fernet token.
 
-    The ciphertexts are produced by a generator (one output row per input
-    row), so each is computed once and the token projection that uses it
-    twice (token and MAC) stays in whole-stage code generation. Null stays null.
+    By default the token columns are appended after the remaining columns,
+    in the listed order; with ``in_place`` each takes its plaintext
+    column's position. The ciphertexts are produced by a generator (one
+    output row per input row), so each is computed once and the token
+    projection that uses it twice (token and MAC) stays in whole-stage code
+    generation. Null stays null.
     """
     k = key if isinstance(key, FernetKey) else FernetKey(key)
     keep = [F.col(f"`{c}`") for c in df.columns if c not in cols]
     sealed = F.struct(*[seal(c, k).alias(f"__sealed{i}") for i, c in enumerate(cols)])
     staged = df.select(*keep, F.inline(F.array(sealed)))
     header = token_header()
-    return staged.select(
-        *keep, *[token_from_sealed(header, F.col(f"__sealed{i}"), k).alias(f"{c}{SUFFIX}") for i, c in enumerate(cols)]
-    )
+    tokens = {c: token_from_sealed(header, F.col(f"__sealed{i}"), k).alias(f"{c}{SUFFIX}") for i, c in enumerate(cols)}
+    if in_place:
+        return staged.select(*[tokens[c] if c in tokens else F.col(f"`{c}`") for c in df.columns])
+    return staged.select(*keep, *tokens.values())
 
 
 def decrypt_columns(df: DataFrame, cols: Sequence[str], key: str | FernetKey, strict: bool = True) -> DataFrame:

@@ -227,7 +227,7 @@ def run_daily(
         run_date,
     )
     publish(
-        encrypt_columns(unstamped(msg), PERSONAL_MESSAGE_COLUMNS, message_key),
+        encrypt_columns(unstamped(msg), PERSONAL_MESSAGE_COLUMNS, message_key, in_place=True),
         f"{protected_root}/msg/recent",
         f"{protected_root}/msg/archive",
         run_date,

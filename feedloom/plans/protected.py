@@ -35,7 +35,7 @@ def publish_protected_messages(spark: SparkSession, folder: str, run_date: str =
     key = active_key(vault_keys(spark, folder), "message")
     msgs = unstamped(message_feed_ingest(spark, folder, run_date))
     root = fresh_dir(spark, "protected")
-    return publish(encrypt_columns(msgs, PERSONAL_MESSAGE_COLUMNS, key), f"{root}/msg/recent", f"{root}/msg/archive", run_date)
+    return publish(encrypt_columns(msgs, PERSONAL_MESSAGE_COLUMNS, key, in_place=True), f"{root}/msg/recent", f"{root}/msg/archive", run_date)
 
 
 def protected_round_trip(spark: SparkSession, folder: str) -> DataFrame:
