@@ -514,3 +514,77 @@ j AS (SELECT ps.senderId, ps.messages, st.status, st.userId IS NOT NULL AS has_s
       FROM ps LEFT JOIN st ON st.userId = ps.senderId)
 SELECT has_subscription, status, count(DISTINCT senderId) AS senders, sum(messages) AS messages FROM j GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------------------ feed monitoring
+
+
+def stale_user_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC fetch day: user records delivered, late stale versions, and unreadable update times.
+
+    A record is *stale* when its readable ``updatedAt`` is older than the
+    newest ``updatedAt`` delivered for the same id on an earlier fetch day;
+    such versions must never overwrite the stored current row. The running
+    maximum runs over one row per (id, fetch day), so a user with many
+    versions adds rows per day, not per version.
+    """
+    from pyspark.sql import Window
+
+    recs = user_records(spark, folder).select(
+        F.col("id").alias("userId"), feed_time("updatedAt").alias("updatedAt"), utc_date("fetched_at").alias("fetch_day")
+    )
+    per_day = recs.groupBy("userId", "fetch_day").agg(F.max("updatedAt").alias("day_max"))
+    earlier = Window.partitionBy("userId").orderBy("fetch_day").rowsBetween(Window.unboundedPreceding, -1)
+    seen = per_day.withColumn("seen_before", F.max("day_max").over(earlier)).select("userId", "fetch_day", "seen_before")
+    return (
+        recs.join(seen, ["userId", "fetch_day"])
+        .groupBy("fetch_day")
+        .agg(
+            F.count(F.lit(1)).alias("delivered"),
+            F.count_if(F.col("updatedAt") < F.col("seen_before")).alias("stale"),
+            F.count_if(F.col("updatedAt").isNull()).alias("unreadable"),
+        )
+    )
+
+
+STALE_USER_REDELIVERIES_SQL = f"""
+WITH r AS (SELECT id, {feed_time_sql('updatedAt')} AS upd, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day FROM user_records),
+d AS (SELECT id, fetch_day, max(upd) AS m FROM r GROUP BY 1, 2),
+s AS (SELECT id, fetch_day, max(m) OVER (PARTITION BY id ORDER BY fetch_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM d)
+SELECT r.fetch_day, count(*) AS delivered, count(*) FILTER (WHERE r.upd < s.seen) AS stale,
+       count(*) FILTER (WHERE r.upd IS NULL) AS unreadable
+FROM r JOIN s USING (id, fetch_day) GROUP BY 1
+"""
+
+
+def subscription_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How current users move between subscription statuses, from one subscription to the next.
+
+    The distinct subscriptions of each current user with a readable start
+    date are ordered by start (then status, end date and amount); each
+    consecutive pair is one transition from ``from_status`` to
+    ``to_status``. Statuses compare as exact text, null included.
+    """
+    from pyspark.sql import Window
+
+    subs = subscription_table(_current(spark, folder)).withColumn("start", feed_time("startDate"))
+    subs = subs.where(F.col("start").isNotNull()).select("userId", "start", "status", "endDate", "amount").distinct()
+    order = Window.partitionBy("userId").orderBy("start", "status", "endDate", "amount")
+    pairs = subs.withColumn("from_status", F.lag("status").over(order)).withColumn("n", F.row_number().over(order))
+    return (
+        pairs.where(F.col("n") > 1)
+        .groupBy("from_status", F.col("status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("userId").alias("users"))
+    )
+
+
+SUBSCRIPTION_STATUS_TRANSITIONS_SQL = f"""
+WITH {_SUBS_SQL},
+s AS (SELECT DISTINCT userId, {feed_time_sql('startDate')} AS start, status, endDate, amount FROM subs
+      WHERE {feed_time_sql('startDate')} IS NOT NULL),
+o AS (SELECT userId, status,
+             lag(status) OVER (PARTITION BY userId ORDER BY start, status NULLS FIRST, endDate NULLS FIRST, amount NULLS FIRST) AS from_status,
+             row_number() OVER (PARTITION BY userId ORDER BY start, status NULLS FIRST, endDate NULLS FIRST, amount NULLS FIRST) AS n
+      FROM s)
+SELECT from_status, status AS to_status, count(*) AS transitions, count(DISTINCT userId) AS users FROM o WHERE n > 1 GROUP BY 1, 2
+"""
