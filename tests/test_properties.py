@@ -11,7 +11,7 @@ from feedloom.operators.nested import explode_child
 from feedloom.operators.positional import side_by_side
 from feedloom.operators.protect import decrypt_columns, encrypt_columns
 from feedloom.sources.schemas import SUBSCRIPTION
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 KEY = "Z7pt8SMlmXTLYj_CShENqhQxOrOIRrsDsG_MM_5kOz4="  # made up for the test
