@@ -106,7 +106,7 @@ def dq_report(spark: SparkSession, folder: str) -> DataFrame:
 # The historical analytics and quality questions, as configured SQL over the
 # registered curated views (usr_df, user_attr_df, user_sub_df,
 # user_sub_df_slim, msg_df). Calendar days are taken in UTC.
-REFERENCE_SUITE = {
+STANDARD_SUITE = {
     "msgs_sent_per_day": (
         "SELECT count(*) AS msg_cnt, date_from_unix_date(CAST(floor(unix_micros(createdAt) / 86400000000) AS INT)) "
         "AS createdAt_dt FROM msg_df GROUP BY createdAt_dt ORDER BY msg_cnt DESC, createdAt_dt ASC NULLS LAST"
@@ -164,7 +164,7 @@ def suite_summary(results: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def named_sql_suite(spark: SparkSession, folder: str, queries: Mapping[str, str] = REFERENCE_SUITE) -> DataFrame:
+def named_sql_suite(spark: SparkSession, folder: str, queries: Mapping[str, str] = STANDARD_SUITE) -> DataFrame:
     """Run the configured suite over the curated views; summarise each lazy result."""
     return suite_summary(run_sql(spark, curated_views(spark, folder), queries))
 

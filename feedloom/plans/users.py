@@ -149,7 +149,7 @@ FROM cur
 """
 
 
-# ---------------------------------------------------------- reference questions
+# ------------------------------------------------------- report questions
 
 
 def lonely_users(current: DataFrame, messages: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ INTERSECT SELECT senderId FROM message_records
 
 # ---------------------------------------------------------------- DQ checks
 
-# Reference check name -> (table, column) for the ten checks, in report order.
+# Report column -> checked column, for the ten quality checks, per table.
 USER_NULL_CHECKS = {"null_zip_cnt": "zipCode", "null_city_cnt": "city", "null_addr_cnt": "address", "null_cntry_cnt": "country"}
 ATTRIBUTE_NULL_CHECKS = {"null_gendr_cnt": "gender", "null_income_cnt": "income"}
 SUBSCRIPTION_NULL_CHECKS = {"null_subs_amt_cnt": "amount", "null_subs_status_cnt": "status"}

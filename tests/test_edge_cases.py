@@ -45,7 +45,7 @@ def test_messages_per_day_counts_repeats_and_groups_unreadable(spark, feed):
     assert rows == [(3, dt.date(2021, 3, 1)), (1, dt.date(2021, 3, 2)), (1, None)]
 
 
-def test_reference_questions(spark, feed):
+def test_report_questions(spark, feed):
     assert U.active_subscription_count(spark, feed).first().actv_sub_cnt == "3"
     assert sorted(r[0] for r in U.users_never_messaged(spark, feed).collect()) == ["3", "5"]
     assert [r[0] for r in U.inactive_senders(spark, feed).collect()] == ["1"]
