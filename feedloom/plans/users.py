@@ -155,7 +155,10 @@ FROM cur
 def lonely_users(current: DataFrame, messages: DataFrame) -> DataFrame:
     """Distinct current user ids that equal no receiver id (``EXCEPT DISTINCT``, an anti join)."""
     ids = current.select(F.col("userId").alias("lonely_usrId"))
-    receivers = messages.select(F.col("receiverId").alias("lonely_usrId")).where(F.col("lonely_usrId").isNotNull())
+    # Distinct receivers first (combined map-side), so a busy receiver is one row.
+    receivers = (
+        messages.select(F.col("receiverId").alias("lonely_usrId")).where(F.col("lonely_usrId").isNotNull()).distinct()
+    )
     return ids.subtract(receivers)
 
 
@@ -190,7 +193,8 @@ SELECT CAST(count(*) FILTER (WHERE status = 'Active') AS VARCHAR) AS actv_sub_cn
 def freemium_users(current_subs: DataFrame, messages: DataFrame) -> DataFrame:
     """Users with a current subscription of known, non-Active status who sent a message."""
     lapsed = current_subs.where(F.col("status") != F.lit("Active")).select(F.col("userId").alias("freemiuim_userId"))
-    senders = messages.select(F.col("senderId").alias("freemiuim_userId"))
+    # Distinct senders first (combined map-side), so the broadcast account is one row.
+    senders = messages.select(F.col("senderId").alias("freemiuim_userId")).distinct()
     return lapsed.intersect(senders)
 
 
@@ -322,11 +326,12 @@ def orphan_messages(spark: SparkSession, folder: str) -> DataFrame:
     msgs = message_records(spark, folder)
 
     def role(name: str, col: str) -> DataFrame:
-        ids = msgs.select(F.col(col).alias("uid")).where(F.col("uid").isNotNull())
-        orphans = ids.join(known, "uid", "left_anti")
-        return orphans.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("uid").alias("distinct_ids")).select(
-            F.lit(name).alias("role"), "rows", "distinct_ids"
-        )
+        # Rows per id first (combined map-side): a hot id reaches the anti join as one row.
+        per_id = msgs.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("uid")).agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_id.join(known, "uid", "left_anti")
+        return orphans.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_ids")
+        ).select(F.lit(name).alias("role"), "rows", "distinct_ids")
 
     return role("sender", "senderId").unionByName(role("receiver", "receiverId"))
 
