@@ -496,3 +496,38 @@ TIMESTAMP_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
         ("message_records", "createdAt"),
     ]
 )
+
+
+def message_redelivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC fetch day: messages delivered again after an earlier fetch day, and how late.
+
+    ``redelivered`` counts rows of ids first delivered on an earlier day,
+    ``messages`` their distinct ids, and ``mean_days`` / ``max_days`` the
+    days since each id's first delivery. The largest ``max_days`` bounds
+    the horizon a streaming deduplication must remember ids for. Rows are
+    first reduced to one per (id, fetch day), so a hot id is one row per day.
+    """
+    per_day = (
+        message_records(spark, folder)
+        .groupBy("id", utc_date("fetched_at").alias("fetch_day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    first = per_day.groupBy("id").agg(F.min("fetch_day").alias("first_day"))
+    later = per_day.join(first, "id").where(F.col("fetch_day") > F.col("first_day"))
+    lag_days = F.datediff("fetch_day", "first_day")
+    return later.groupBy("fetch_day").agg(
+        F.sum("n").cast("long").alias("redelivered"),
+        F.count(F.lit(1)).alias("messages"),
+        (F.sum(lag_days * F.col("n")) / F.sum("n")).alias("mean_days"),
+        F.max(lag_days).alias("max_days"),
+    )
+
+
+MESSAGE_REDELIVERY_LAG_SQL = """
+WITH d AS (SELECT id, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day, count(*) AS n FROM message_records GROUP BY 1, 2),
+f AS (SELECT id, min(fetch_day) AS first_day FROM d GROUP BY 1),
+l AS (SELECT d.fetch_day, d.n, date_diff('day', f.first_day, d.fetch_day) AS lag FROM d JOIN f USING (id) WHERE d.fetch_day > f.first_day)
+SELECT fetch_day, CAST(sum(n) AS BIGINT) AS redelivered, count(*) AS messages, sum(lag * n) / sum(n) AS mean_days,
+       CAST(max(lag) AS INTEGER) AS max_days
+FROM l GROUP BY 1
+"""
