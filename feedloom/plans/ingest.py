@@ -243,3 +243,34 @@ def daily_run(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> Dat
         "messages": FeedDelivery("messages", message_records(spark, folder)),
     }
     return run_daily(feeds, vault_keys(spark, folder), f"{root}/curated", f"{root}/protected", run_date)
+
+
+def delivery_from_responses(responses: DataFrame, kind: str) -> FeedDelivery:
+    """A run's delivery of one feed kind (``users`` or ``messages``) from its API replies.
+
+    Healthy replies are parsed under the declared schema (invalid bodies
+    are left out, as the parse jobs quarantine them), and each record's
+    ``fetched_at`` is its request time. The delivery is unhealthy when no
+    reply of that kind was healthy; the check reads one flag, not the data.
+    """
+    from feedloom.sources.feeds import endpoint_kind, is_healthy, parse_feed
+
+    replies = responses.where(endpoint_kind("endpoint") == F.lit(kind))
+    healthy = replies.where(is_healthy()).limit(1).count() > 0
+    if not healthy:
+        errors = [r.error for r in replies.select("error").where(F.col("error").isNotNull()).limit(3).collect()]
+        return FeedDelivery(kind, None, healthy=False, error="; ".join(errors) or "no healthy reply")
+    records = parse_feed(replies, kind).records.join(
+        replies.select("fetch_id", F.col("requested_at").alias("fetched_at")), "fetch_id"
+    )
+    return FeedDelivery(kind, records.drop("fetch_id", "pos"))
+
+
+def daily_run_from_replies(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The daily run fed by the API request log: replies parsed into both feeds, then curated."""
+    from feedloom.sources.tables import feed_responses
+
+    responses = feed_responses(spark, folder)
+    feeds = {kind: delivery_from_responses(responses, kind) for kind in ("users", "messages")}
+    root = fresh_dir(spark, "daily-replies")
+    return run_daily(feeds, vault_keys(spark, folder), f"{root}/curated", f"{root}/protected", run_date)

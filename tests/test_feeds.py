@@ -40,3 +40,21 @@ def test_fetch_uses_the_transport_and_keeps_failures(spark):
     requests = spark.createDataFrame([(1, "https://api.test/ok"), (2, "https://api.test/down")], "fetch_id long, endpoint string")
     got = {r.fetch_id: (r.status_code, r.body, r.error) for r in fetch(requests, pages.__getitem__).collect()}
     assert got == {1: (200, "[]", None), 2: (503, None, "503 Service Unavailable")}
+
+
+def test_delivery_from_replies_parses_healthy_bodies_and_flags_dead_feeds(spark):
+    import datetime as dt
+
+    from feedloom.plans.ingest import delivery_from_responses
+
+    at = dt.datetime(2024, 4, 1, 2, 0, tzinfo=dt.timezone.utc)
+    replies = spark.createDataFrame(
+        [(fid, ep, at, st, err, body) for fid, ep, st, err, body in REPLIES],
+        "fetch_id long, endpoint string, requested_at timestamp, status_code int, error string, body string",
+    )
+    messages = delivery_from_responses(replies, "messages")
+    assert messages.healthy
+    assert sorted(r.id for r in messages.records.collect()) == ["a", "b"]
+    assert "fetched_at" in messages.records.columns
+    users = delivery_from_responses(replies, "users")
+    assert not users.healthy and users.records is None and "timeout" in users.error
