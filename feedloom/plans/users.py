@@ -465,13 +465,9 @@ INTERSECT SELECT userId FROM subs WHERE status = 'Active'
 
 def subscription_starts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Subscriptions of current users by start month (read as a date) and status."""
-    subs = subscription_table(_current(spark, folder))
-    real = subs.where(
-        F.col("startDate").isNotNull()
-        | F.col("endDate").isNotNull()
-        | F.col("status").isNotNull()
-        | F.col("amount").isNotNull()
-    )
+    current = _current(spark, folder)
+    # Only real elements: exploding the non-empty arrays skips the placeholder rows.
+    real = current.where(F.size("subscription") > 0).select("userId", F.inline("subscription"))
     return real.groupBy(utc_month(feed_time("startDate")).alias("month"), "status").agg(
         F.count(F.lit(1)).alias("subscriptions"), F.sum("amount").alias("total_amount")
     )

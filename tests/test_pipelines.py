@@ -82,3 +82,18 @@ def test_tamper_check_counts_every_body(spark, sf001):
     row = protected.token_tamper_check(spark, sf001).first()
     n = message_records(spark, sf001).where(F.col("message").isNotNull()).count()
     assert tuple(row) == (n, n, n, n)
+
+
+def test_backfill_writes_one_folder_per_day_and_reads_back_text_parts(spark, scratch_dir):
+    import datetime as dt
+
+    from feedloom.sinks.writers import backfill_archive
+
+    root = f"{scratch_dir}/backfill"
+    rows = [(i, dt.date(2024, 4, 1 + i % 3)) for i in range(9)]
+    backfill_archive(spark.createDataFrame(rows, "v long, d date"), root, "d")
+    write_archive(spark.createDataFrame([(99,)], "v long"), root, "2024-04-03")
+    back = read_archive(spark, root)
+    assert dict(back.dtypes)["month"] == "string"
+    counts = {r.day: r["count"] for r in back.groupBy("day").count().collect()}
+    assert counts == {"01": 3, "02": 3, "03": 1}
