@@ -1,5 +1,6 @@
 """Properties of the core operators on generated inputs."""
 
+import base64
 import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
@@ -14,7 +15,7 @@ from feedloom.sources.schemas import SUBSCRIPTION
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-KEY = "Z7pt8SMlmXTLYj_CShENqhQxOrOIRrsDsG_MM_5kOz4="  # made up for the test
+KEY = base64.urlsafe_b64encode(bytes(range(100, 132))).decode()  # made up for the test
 
 keys = st.sampled_from(["1", "2", " 2", "3", None])
 times = st.one_of(st.none(), st.integers(0, 5).map(lambda d: dt.datetime(2024, 1, 1 + d, tzinfo=dt.timezone.utc)))
