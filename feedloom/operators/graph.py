@@ -22,38 +22,44 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex (column ``v``) with the least vertex of its component.
 
-    ``edges`` has ``src`` and ``dst``; direction is ignored. Each round
-    takes, for every vertex, the least label among itself and its
-    neighbours (a join on the edge table and a min aggregate, combined
-    map-side), then jumps each label to its own label's label, which halves
-    long chains. It stops when no label changes. A vertex without edges
+    ``edges`` has ``src`` and ``dst``; direction is ignored. The graph is
+    contracted until no edge is left: in each round every vertex merges into
+    the member of its closed neighbourhood that comes first in an order drawn
+    anew for the round. A fixed share of the vertices is expected to go in
+    each round whatever the shape of the graph, so long paths take as few
+    rounds as stars, and the tables shrink as fast. At least one vertex of
+    each component goes, so the loop ends by itself. A vertex without edges
     keeps its own id.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     links = undirected(edges).checkpoint()
-    labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        offers = (
-            links.join(labels.select(F.col("v").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.min("label").alias("offer"))
-        )
-        spread = labels.join(offers, "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("before")
-        )
-        jumped = (
-            spread.alias("a")
-            .join(spread.select(F.col("v").alias("hop"), F.col("label").alias("hop_label")), F.col("a.label") == F.col("hop"), "left")
-            .select("v", F.least("label", F.coalesce("hop_label", "label")).alias("label"), "before")
-        )
-        rounds = jumped.withColumn("changed", F.col("label") != F.col("before")).drop("before").checkpoint()
-        labels = rounds.select("v", "label")
-        if rounds.where("changed").isEmpty():
-            break
-    return labels.select("v", F.col("label").alias("component"))
+    merges: list[DataFrame] = []
+    while not links.isEmpty():
+        order = len(merges)
+        nearest = links.groupBy("src").agg(F.min_by("dst", F.xxhash64("dst", F.lit(order))).alias("dst"))
+        first = F.xxhash64("dst", F.lit(order)) < F.xxhash64("src", F.lit(order))
+        merge = nearest.select(F.col("src").alias("v"), F.when(first, F.col("dst")).otherwise(F.col("src")).alias("into"))
+        merges.append(merge.checkpoint())
+        for end in ("src", "dst"):
+            links = links.join(merges[-1].withColumnRenamed("v", end), end).drop(end).withColumnRenamed("into", end)
+        links = links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    if not merges:
+        return vertices.select("v").distinct().withColumn("component", F.col("v"))
+
+    # From the last round back to the first: where each round's vertices end up.
+    final = merges.pop()
+    while merges:
+        onward = final.select(F.col("v").alias("into"), F.col("into").alias("end"))
+        final = merges.pop().join(onward, "into", "left").select("v", F.coalesce("end", "into").alias("into"))
+    final = final.checkpoint()
+    least = final.groupBy("into").agg(F.min("v").alias("component"))
+    labels = final.join(least, "into").select("v", "component")
+    return (
+        vertices.select("v").distinct().join(labels, "v", "left").select("v", F.coalesce("component", "v").alias("component"))
+    )
 
 
 def pagerank(
@@ -108,6 +114,8 @@ def pagerank(
         dangling = stats.dangling or 0.0
         if stats.delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {stats.delta:g} after {max_rounds} rounds; allow more rounds or a larger tol")
     return ranks.select("v", "rank")
 
 
