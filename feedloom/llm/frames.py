@@ -51,6 +51,18 @@ def with_row_key(docs: DataFrame) -> DataFrame:
         return stage(docs, "numbered-rows").withColumn("__row", key)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, group: str, spread: int = 32) -> DataFrame:
+    """Left join of ``groups``, a row per value of its column ``of``, to ``rows`` by their column ``group``.
+
+    Each row of ``groups`` is repeated ``spread`` times and the rows are dealt
+    among the repeats, so one group with much of the table fills no single task.
+    """
+    dealt = rows.withColumn("__deal", F.pmod(F.monotonically_increasing_id(), F.lit(spread)))
+    repeated = groups.withColumn("__of_deal", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)).cast("array<long>")))
+    same = F.col(group).eqNullSafe(F.col("of")) & (F.col("__deal") == F.col("__of_deal"))
+    return dealt.join(repeated, same, "left").drop("__deal", "__of_deal", "of")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``max_bytes`` (or one row) in each."""
     for batch in batches:

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.frames import WORD, documents, stage
+from feedloom.llm.frames import WORD, documents, join_groups, stage
 
-BANDS = 1 << 16
+BANDS = 1 << 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -65,7 +65,7 @@ def size_mix(docs: DataFrame, weights: tuple[float, ...], most: float, seed: int
     targets = stage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "source-targets")
 
     chosen = targets.withColumn("missing", F.col("target") - F.floor("expected") * F.col("source_size")).withColumnRenamed("source", "of")
-    ranked = sized.join(chosen, F.col("source").eqNullSafe(F.col("of"))).select(
+    ranked = join_groups(sized, chosen, "source").select(
         "source", "missing", "size", pareto_rank(F.col("expected"), F.col("draw"), F.col("weight")).alias("rank")
     )
     banded = ranked.withColumn("band", F.floor(F.col("rank") * BANDS))
@@ -94,7 +94,7 @@ def size_mix(docs: DataFrame, weights: tuple[float, ...], most: float, seed: int
 
 def copies(sources: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` (with ``source``, ``draw`` and ``weight``) and the number of ``copies`` the mix takes of each."""
-    joined = rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    joined = join_groups(rows, sources, "source")
     sampled = pareto_rank(F.col("expected"), F.col("draw"), F.col("weight")) < F.col("cut")
     return joined.withColumn("copies", (F.floor("expected") + F.coalesce(sampled, F.lit(False)).cast("int")).cast("int"))
 

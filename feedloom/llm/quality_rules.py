@@ -17,7 +17,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.frames import SPACES, documents, stage
+from feedloom.llm.frames import SPACES, documents, join_groups, stage
 
 WINDOW = 8
 FEATURES = ("length", "word", "symbols", "lines", "repeats")
@@ -112,7 +112,7 @@ def whitening(moments: DataFrame) -> DataFrame:
 
 def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the row's group."""
-    joined = rows.join(estimates, F.col("group") == F.col("of"), "left")
+    joined = join_groups(rows, estimates, "group")
     apart = [F.col(f) - F.col(f"m{i}") for i, f in enumerate(FEATURES)]
     steps = [sum((F.col(f"w{i}{j}") * apart[j] for j in range(i + 1)), F.lit(0.0)) for i in range(len(FEATURES))]
     return joined.select(*rows.columns, sum((s * s for s in steps), F.lit(0.0)).alias("distance"))
@@ -129,8 +129,8 @@ def group_estimates(rows: DataFrame, steps: int = 3) -> DataFrame:
     estimates = stage(whitening(start), "outlier-start")
     for _ in range(steps):
         measured = with_distance(rows, estimates)
-        limits = measured.groupBy(F.col("group").alias("in")).agg(F.percentile_approx("distance", SHARE).alias("limit"))
-        near = measured.join(limits, F.col("group") == F.col("in")).where("distance <= limit")
+        limits = measured.groupBy(F.col("group").alias("of")).agg(F.percentile_approx("distance", SHARE).alias("limit"))
+        near = join_groups(measured, limits, "group").where("distance <= limit")
         sums = near.groupBy(F.col("group").alias("of")).agg(
             *(F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)),
             *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"s{i}{j}") for i, j in PAIRS),
@@ -158,11 +158,10 @@ def judge_quality(docs: DataFrame, least_group: int = 200) -> DataFrame:
     def label(*columns: str) -> Column:
         return F.to_json(F.struct(*columns))  # leaves out nulls, so that they have a label too
 
-    sizes = table.where("not base_failed").groupBy(label("lang", "source").alias("own")).agg(F.count("*").alias("many"))
+    labelled = table.withColumn("own", label("lang", "source"))
+    sizes = labelled.where("not base_failed").groupBy(F.col("own").alias("of")).agg(F.count("*").alias("many"))
     small = F.coalesce(F.col("many"), F.lit(0)) < least_group
-    grouped = table.join(sizes, label("lang", "source") == F.col("own"), "left").withColumn(
-        "group", F.when(small, label("lang")).otherwise(F.col("own"))
-    )
+    grouped = join_groups(labelled, sizes, "own").withColumn("group", F.when(small, label("lang")).otherwise(F.col("own")))
     estimates = group_estimates(grouped.where("not base_failed").select("group", *FEATURES))
     far = F.coalesce(F.col("distance") > FAR, F.lit(False))
     return with_distance(grouped.drop("own", "many"), estimates).select(
