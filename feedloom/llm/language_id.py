@@ -123,14 +123,18 @@ class ByteNetwork:
 def labelled_sample(docs: DataFrame, learn: Column, per_language: int) -> tuple[list[bytes], list[str]]:
     """Windows of about ``per_language`` texts of each language, four from each text, spread over its length."""
     rows = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rates = rows.groupBy(F.col("lang").alias("of")).agg((per_language / F.count("*")).alias("rate"))
+    # A row per language comes to the driver, where the network has an output for each of them as well.
+    counts = {r["lang"]: r["many"] for r in rows.groupBy("lang").agg(F.count("*").alias("many")).collect()}
+    if not counts:
+        return [], []
+    rate = F.element_at(F.create_map(*(F.lit(x) for lang, many in counts.items() for x in (lang, per_language / many))), F.col("lang"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     length = F.char_length("text")
     starts = [(F.greatest(length - WINDOW, F.lit(0)) * i / 3).cast("int") + 1 for i in range(4)]
     parts = F.array_distinct(F.array(*(F.substring("text", s, F.lit(WINDOW)) for s in starts)))
-    drawn = rows.join(rates, F.col("lang") == F.col("of")).where(draw < F.col("rate")).select("lang", F.explode(parts).alias("part"))
+    drawn = rows.where(draw < rate).select("lang", F.explode(parts).alias("part"))
     # The limit only matters where one text fills much of the table.
-    taken = drawn.limit(8 * per_language * max(1, rates.count())).collect()
+    taken = drawn.limit(8 * per_language * len(counts)).collect()
     taken = [(r["part"].encode()[:WINDOW], r["lang"]) for r in taken if r["part"].strip()]
     return [t for t, _ in taken], [lang for _, lang in taken]
 
