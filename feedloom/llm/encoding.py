@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,48 +48,68 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.most_words = most_words
+        self.mark = self._find_mark()
         self._forget()
 
+    def _find_mark(self) -> int | None:
+        """The id of a NUL between spaces, if spaces leave no ids; it then tells words apart in one long text."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(["a", " a \0 a "], add_special_tokens=False)]
+        return ids[1][1] if len(ids[1]) == 3 and ids[1][::2] == ids[0] * 2 else None
+
     def _forget(self) -> None:
         # Entry 0 is the empty list of ids.
-        self.known: dict[str, int] = {"": 0}
+        self.after_space: dict[str, int] = {}
+        self.opening: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
         self.counts = np.zeros(1, np.int64)
 
-    def _encode(self, texts: list[str]) -> int:
-        """Append the ids of ``texts`` as new entries; return the number of the first one."""
+    def _append(self, ids: np.ndarray, counts: np.ndarray) -> int:
+        """Add entries with ``counts`` of ``ids`` each; return the number of the first one."""
         first = len(self.counts)
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.array([len(x) for x in found], np.int64)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate([self.ids, ids])
         return first
 
-    def _entries(self, parts: list[str]) -> np.ndarray:
-        new = list(dict.fromkeys(p for p in parts if p not in self.known))
+    def _encode(self, texts: list[str]) -> int:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return self._append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts)
+
+    def _encode_words(self, words: list[str]) -> int:
+        """Like ``_encode`` for words without white space at their ends or a NUL, a few hundred to a text."""
+        texts = [" \0 ".join([*words[i : i + 500], ""]) for i in range(0, len(words), 500)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+        marks = np.flatnonzero(ids == self.mark)
+        return self._append(np.delete(ids, marks), np.diff(marks, prepend=-1) - 1)
+
+    def _entries(self, words: list[str], known: dict[str, int], before: str) -> np.ndarray:
+        """Each word's entry when ``before`` stands in front of it; -1 if the word cannot be encoded by itself."""
+        new = list({w for w in words if w not in known})
         if new:
-            first = self._encode(new)
-            self.known.update(zip(new, range(first, first + len(new)), strict=True))
-        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+            alone = [w for w in new if w and not w[0].isspace() and not w[-1].isspace() and "\0" not in w]
+            first = self._encode([before + w for w in alone]) if self.mark is None else self._encode_words(alone)
+            known.update(dict.fromkeys(new, -1))
+            known.update(zip(alone, range(first, first + len(alone)), strict=True))
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row (uint32), and where each text's ids start and the last ones end."""
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        if len(self.known) > self.most_words:
+        if len(self.after_space) > self.most_words:
             self._forget()
         parts = pc.split_pattern(texts.cast(pa.large_string()), " ")
         bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
         words = parts.flatten().dictionary_encode()
-        codes, vocabulary = words.indices.to_numpy(), words.dictionary.to_pylist()
+        codes, vocabulary = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
         firsts = bounds[:-1]
 
-        entries = self._entries([f" {w}" for w in vocabulary])[codes]
-        entries[firsts] = self._entries([vocabulary[c] for c in codes[firsts]])
-        unsafe = np.array([not w or w[0].isspace() or w[-1].isspace() for w in vocabulary])
-        whole = np.flatnonzero(np.logical_or.reduceat(unsafe[codes], firsts))
+        entries = self._entries(vocabulary, self.after_space, " ")[codes]
+        entries[firsts] = self._entries([vocabulary[c] for c in codes[firsts]], self.opening, "")
+        whole = np.flatnonzero(np.minimum.reduceat(entries, firsts) < 0)
         if len(whole):
             at = self._encode(texts.take(pa.array(whole)).to_pylist())
             for i, text in enumerate(whole):
