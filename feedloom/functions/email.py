@@ -34,7 +34,7 @@ def email_host(c: str | Column) -> Column:
 
 # One '@', no white space, a non-empty local part and two or more
 # non-empty dot-separated labels after the '@'.
-WELL_FORMED_EMAIL = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
+WELL_FORMED_EMAIL = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+\z"
 
 
 def email_is_well_formed(c: str | Column) -> Column:

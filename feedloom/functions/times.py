@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from feedloom.functions._cols import as_col
 
 # Accepted time shapes, as Java regular expressions.
-ISO_SHAPE = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|\+00:00)?$"
-SPACE_SHAPE = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})$"
+ISO_SHAPE = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|\+00:00)?\z"
+SPACE_SHAPE = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -51,7 +51,8 @@ def ingest_users(records: DataFrame, out_root: str, run_date: str | dt.date) ->
 
     The current rows are computed once and kept (memory, spilling to disk)
     for the three writes; a lost executor recomputes its partitions.
-    Returns the recent copies as read back from storage.
+    Returns the recent copies as read back from storage, which are also
+    registered as views for the report queries.
     """
     current = current_users(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -72,12 +73,15 @@ def ingest_users(records: DataFrame, out_root: str, run_date: str | dt.date) ->
         }
     finally:
         current.unpersist()
+    register_user_views(out)
     return out
 
 
 def ingest_messages(records: DataFrame, out_root: str, run_date: str | dt.date) -> DataFrame:
-    """Write the message table as recent snapshot plus dated archive; repeats kept."""
-    return publish(message_table(records), f"{out_root}/msg/recent", f"{out_root}/msg/archive", run_date)
+    """Write the message table as recent snapshot plus dated archive, repeats kept, and register it as ``messages``."""
+    stored = publish(message_table(records), f"{out_root}/msg/recent", f"{out_root}/msg/archive", run_date)
+    stored.createOrReplaceTempView("messages")
+    return stored
 
 
 def user_feed_ingest(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -96,15 +100,14 @@ def unstamped(df: DataFrame) -> DataFrame:
     return df.drop(*STAMP_COLUMNS)
 
 
-def register_views(users: dict[str, DataFrame], msg: DataFrame) -> None:
-    """Register the curated tables under the names the configured SQL suites use."""
+def register_user_views(tables: dict[str, DataFrame]) -> None:
+    """Register the curated user tables for the report queries."""
     from feedloom.plans.users import current_subscription_rows
 
-    users["user"].createOrReplaceTempView("usr_df")
-    users["user_attributes"].createOrReplaceTempView("user_attr_df")
-    users["user_subscription"].createOrReplaceTempView("user_sub_df")
-    current_subscription_rows(users["user_subscription"]).createOrReplaceTempView("user_sub_df_slim")
-    msg.createOrReplaceTempView("msg_df")
+    tables["user"].createOrReplaceTempView("users")
+    tables["user_attributes"].createOrReplaceTempView("user_attributes")
+    tables["user_subscription"].createOrReplaceTempView("subscriptions")
+    current_subscription_rows(tables["user_subscription"]).createOrReplaceTempView("latest_subscriptions")
 
 
 # ------------------------------------------------------------------ daily run
@@ -204,7 +207,6 @@ def run_daily(
 
     curated = ingest_users(feeds["users"].records, out_root, run_date)
     msg = ingest_messages(feeds["messages"].records, out_root, run_date)
-    register_views(curated, msg)
 
     write_report(
         build_analytics_report(unstamped(msg), unstamped(curated["user"]), unstamped(curated["user_subscription"])),
@@ -258,8 +260,8 @@ def delivery_from_responses(responses: DataFrame, kind: str) -> FeedDelivery:
     replies = responses.where(endpoint_kind("endpoint") == F.lit(kind))
     healthy = replies.where(is_healthy()).limit(1).count() > 0
     if not healthy:
-        errors = [r.error for r in replies.select("error").where(F.col("error").isNotNull()).limit(3).collect()]
-        return FeedDelivery(kind, None, healthy=False, error="; ".join(errors) or "no healthy reply")
+        errors = replies.agg(F.array_join(F.sort_array(F.collect_set("error")), "; ").alias("all")).first()["all"]
+        return FeedDelivery(kind, None, healthy=False, error=errors or "no healthy reply")
     records = parse_feed(replies, kind).records.join(
         replies.select("fetch_id", F.col("requested_at").alias("fetched_at")), "fetch_id"
     )

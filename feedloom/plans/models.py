@@ -55,7 +55,7 @@ def churn_features(current: DataFrame, messages: DataFrame) -> DataFrame:
             "userId",
             F.coalesce("gender", F.lit("unknown")).alias("gender"),
             F.coalesce("smoking", F.lit(0)).cast("double").alias("smoking"),
-            F.log1p(F.coalesce("income", F.lit(0.0))).alias("log_income"),
+            F.log1p(F.greatest("income", F.lit(0.0))).alias("log_income"),
             F.col("income").isNull().cast("double").alias("income_missing"),
             F.log1p(F.coalesce("sent", F.lit(0))).alias("log_sent"),
             F.log1p(F.coalesce("contacts", F.lit(0))).alias("log_contacts"),

@@ -103,30 +103,33 @@ def dq_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ SQL suite
 
-# The historical analytics and quality questions, as configured SQL over the
-# registered curated views (usr_df, user_attr_df, user_sub_df,
-# user_sub_df_slim, msg_df). Calendar days are taken in UTC.
+
+def quality_statements(view: str, checks: Mapping[str, str]) -> dict[str, str]:
+    """A statement for each null check (result name: column) on ``view``."""
+    return {name: f"SELECT count_if({column} IS NULL) AS {name} FROM {view}" for name, column in checks.items()}
+
+
+def repeated_key_statement(view: str, key: str, name: str) -> str:
+    return f"SELECT {key}, {name} FROM (SELECT {key}, count(*) AS {name} FROM {view} GROUP BY {key}) WHERE {name} > 1"
+
+
+# The questions of both reports as SQL over the curated views. Days are UTC days.
 STANDARD_SUITE = {
-    "msgs_sent_per_day": (
-        "SELECT count(*) AS msg_cnt, date_from_unix_date(CAST(floor(unix_micros(createdAt) / 86400000000) AS INT)) "
-        "AS createdAt_dt FROM msg_df GROUP BY createdAt_dt ORDER BY msg_cnt DESC, createdAt_dt ASC NULLS LAST"
-    ),
-    "lonely_users": "SELECT DISTINCT userId AS lonely_usrId FROM usr_df EXCEPT SELECT DISTINCT receiverId FROM msg_df",
-    "active_sub_cnt": "SELECT CAST(count(*) AS STRING) AS actv_sub_cnt FROM user_sub_df WHERE status = 'Active'",
-    "freemium_users": (
-        "SELECT DISTINCT userId AS freemiuim_userId FROM user_sub_df_slim WHERE status != 'Active' "
-        "INTERSECT SELECT DISTINCT senderId FROM msg_df"
-    ),
-    "null_zip_cnt": "SELECT count(*) AS null_zip_cnt FROM usr_df WHERE zipCode IS NULL",
-    "dup_msgId_cnt": "SELECT msgId, count(*) AS dup_msgId_cnt FROM msg_df GROUP BY msgId HAVING count(*) > 1",
-    "dup_usrId_cnt": "SELECT userId, count(*) AS dup_usrId_cnt FROM usr_df GROUP BY userId HAVING count(*) > 1",
-    "null_gendr_cnt": "SELECT count(*) AS null_gendr_cnt FROM user_attr_df WHERE gender IS NULL",
-    "null_income_cnt": "SELECT count(*) AS null_income_cnt FROM user_attr_df WHERE income IS NULL",
-    "null_subs_amt_cnt": "SELECT count(*) AS null_subs_amt_cnt FROM user_sub_df WHERE amount IS NULL",
-    "null_subs_status_cnt": "SELECT count(*) AS null_subs_status_cnt FROM user_sub_df WHERE status IS NULL",
-    "null_city_cnt": "SELECT count(*) AS null_city_cnt FROM usr_df WHERE city IS NULL",
-    "null_addr_cnt": "SELECT count(*) AS null_addr_cnt FROM usr_df WHERE address IS NULL",
-    "null_cntry_cnt": "SELECT count(*) AS null_cntry_cnt FROM usr_df WHERE country IS NULL",
+    "messages_per_day": """
+        WITH sent AS (SELECT date_from_unix_date(unix_micros(createdAt) DIV 86400000000) AS createdAt_dt FROM messages)
+        SELECT createdAt_dt, count(*) AS msg_cnt FROM sent GROUP BY ALL""",
+    "users_never_messaged": """
+        SELECT u.userId AS lonely_usrId FROM (SELECT DISTINCT userId FROM users) u
+        WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.receiverId <=> u.userId)""",
+    "active_subscription_count": "SELECT count_if(status = 'Active') AS actv_sub_cnt FROM subscriptions",
+    "inactive_senders": """
+        SELECT DISTINCT s.userId AS freemiuim_userId FROM latest_subscriptions s
+        LEFT SEMI JOIN messages m ON m.senderId <=> s.userId WHERE s.status <> 'Active'""",
+    **quality_statements("users", USER_NULL_CHECKS),
+    **quality_statements("user_attributes", ATTRIBUTE_NULL_CHECKS),
+    **quality_statements("subscriptions", SUBSCRIPTION_NULL_CHECKS),
+    "duplicate_message_ids": repeated_key_statement("messages", "msgId", "dup_msgId_cnt"),
+    "duplicate_user_ids": repeated_key_statement("users", "userId", "dup_usrId_cnt"),
 }
 
 
@@ -142,11 +145,11 @@ def curated_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     current = current_users(user_records(spark, folder))
     subs = subscription_table(current)
     return {
-        "usr_df": user_table_of(current),
-        "user_attr_df": attribute_table(current),
-        "user_sub_df": subs,
-        "user_sub_df_slim": current_subscription_rows(subs),
-        "msg_df": message_table(message_records(spark, folder)),
+        "users": user_table_of(current),
+        "user_attributes": attribute_table(current),
+        "subscriptions": subs,
+        "latest_subscriptions": current_subscription_rows(subs),
+        "messages": message_table(message_records(spark, folder)),
     }
 
 

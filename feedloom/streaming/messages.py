@@ -31,7 +31,6 @@ def dedup_messages(
     stream: DataFrame,
     table_root: str,
     checkpoint: str,
-    redelivery_horizon_days: int = 7,
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Keep only the first delivery of each message id (earliest ``fetched_at``).
@@ -41,11 +40,11 @@ def dedup_messages(
     earlier batches and writes the rest under ``batch=<id>/fetch_day=<day>``.
     The emitted table is the keyed state: it is durable, and a replayed
     batch overwrites its own folder and ignores its own earlier output, so
-    a restart never emits an id twice. Redeliveries arrive within
-    ``redelivery_horizon_days`` of the first delivery, so the anti join
-    reads only the fetch days in that horizon. The result does not depend
-    on how rows are split into batches, given the feed arrives in
-    ``fetched_at`` order. Read the table with :func:`read_first_deliveries`.
+    a restart never emits an id twice. An id is remembered for good: the
+    anti join reads the id column of everything emitted, however long ago.
+    The result does not depend on how rows are split into batches, given the
+    feed arrives in ``fetched_at`` order. Read the table with
+    :func:`read_first_deliveries`.
     """
     spark = stream.sparkSession
 
@@ -60,22 +59,17 @@ def dedup_messages(
             )
             .persist()
         )
-        span = firsts.agg(F.min("fetch_day").alias("lo"), F.max("fetch_day").alias("hi")).first()
-        if span.lo is None:
+        if firsts.isEmpty():
             firsts.unpersist()
             return
         try:
             emitted = spark.read.parquet(table_root)
-        except AnalysisException:
-            emitted = None
-        fresh = firsts
-        if emitted is not None:
-            earlier = emitted.where(
-                (F.col("batch") < batch_id)
-                & (F.col("fetch_day") >= F.date_sub(F.lit(span.lo), redelivery_horizon_days))
-                & (F.col("fetch_day") <= F.lit(span.hi))
-            ).select("msgId")
-            fresh = firsts.join(earlier, "msgId", "left_anti")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            fresh = firsts
+        else:
+            fresh = firsts.join(emitted.where(F.col("batch") < batch_id).select("msgId"), "msgId", "left_anti")
         fresh.write.mode("overwrite").partitionBy("fetch_day").parquet(f"{table_root}/batch={batch_id}")
         firsts.unpersist()
 

@@ -84,3 +84,14 @@ def test_two_hop_reach_does_not_depend_on_the_heavy_threshold(spark, sf001):
     many_heavy = {tuple(r) for r in two_hop_reach(edges, heavy_out_degree=5).collect()}
     all_light = {tuple(r) for r in two_hop_reach(edges, heavy_out_degree=10**9).collect()}
     assert many_heavy == all_light
+
+
+def test_a_long_path_is_one_component(spark):
+    from feedloom.operators.graph import connected_components
+
+    edges = spark.createDataFrame([((i * 7) % 1009, ((i + 1) * 7) % 1009) for i in range(1000)], "src long, dst long")
+    vertices = spark.range(2000).withColumnRenamed("id", "v")
+    found = {r.v: r.component for r in connected_components(vertices, edges).collect()}
+    path = {(i * 7) % 1009 for i in range(1001)}
+    assert {found[v] for v in path} == {min(path)}
+    assert all(found[v] == v for v in range(2000) if v not in path)
