@@ -225,6 +225,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     last, and of repeated rows one is kept. ``text_sha256`` is the digest of
     the normalised text. Other columns are ignored.
     """
+    docs = with_row_key(docs)
     owners = text_owners(docs).select(
         "length", "sha256", F.col("doc_id").alias("keep_id"), F.struct("file", "index").alias("owner"), F.col("copies").alias("group_size")
     )
@@ -240,8 +241,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns intact."""
+    docs = with_row_key(docs)
     owners = text_owners(docs).select(F.struct("file", "index").alias("__row"))
-    return with_row_key(docs).join(owners, "__row", "left_semi").drop("__row")
+    return docs.join(owners, "__row", "left_semi").drop("__row")
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
     Rows of Parquet files are known by file and position. Any other input is
     staged first, since its row order may change when it is computed again.
+    Rows that have the key already keep it.
     """
+    if "__row" in docs.columns:
+        return docs
     key = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
     try:
         return docs.withColumn("__row", key)

@@ -178,9 +178,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate component, the one with the smallest ``doc_id``."""
+    docs = with_row_key(docs)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "file", "index")
     first = near_duplicate_rows(docs, shingle, radius).groupBy("component").agg(F.min(order).alias("first"))
-    return with_row_key(docs).join(first.select(F.struct("first.file", "first.index").alias("__row")), "__row", "left_semi").drop("__row")
+    return docs.join(first.select(F.struct("first.file", "first.index").alias("__row")), "__row", "left_semi").drop("__row")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
