@@ -77,5 +77,5 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert {r.component_id for r in found if r.fingerprint == "0" * 16} == {1}  # null, empty and blank texts
     assert {r.component_id for r in found if r.fingerprint == f"{fingerprint(b'one two three'):016x}"} == {4}
     kept = without_near_duplicates(odd_docs)
-    assert kept.columns == odd_docs.columns and kept.count() == len({(r.component_id, r.component_id is None and r.fingerprint) for r in found})
+    assert kept.columns == odd_docs.columns and kept.count() == len({r.fingerprint for r in found})  # none of these texts is near another
     assert near_duplicates(no_docs).count() == 0
