@@ -250,18 +250,24 @@ def daily_run(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> Dat
 def delivery_from_responses(responses: DataFrame, kind: str) -> FeedDelivery:
     """A run's delivery of one feed kind (``users`` or ``messages``) from its API replies.
 
-    Healthy replies are parsed under the declared schema (invalid bodies
-    are left out, as the parse jobs quarantine them), and each record's
-    ``fetched_at`` is its request time. The delivery is unhealthy when no
-    reply of that kind was healthy; the check reads one flag, not the data.
+    Each record's ``fetched_at`` is its request time. A requested page counts
+    as delivered once any reply to it was healthy and held a valid JSON array.
+    The delivery is unhealthy, naming the missing pages, unless every page was
+    delivered: part of a feed must not replace a full snapshot. Only the
+    failed pages' numbers and errors come to the driver.
     """
-    from feedloom.sources.feeds import endpoint_kind, is_healthy, parse_feed
+    from feedloom.sources.feeds import delivers_page, endpoint_kind, parse_feed
 
     replies = responses.where(endpoint_kind("endpoint") == F.lit(kind))
-    healthy = replies.where(is_healthy()).limit(1).count() > 0
-    if not healthy:
-        errors = replies.agg(F.array_join(F.sort_array(F.collect_set("error")), "; ").alias("all")).first()["all"]
-        return FeedDelivery(kind, None, healthy=False, error=errors or "no healthy reply")
+    pages = replies.groupBy("endpoint", "page").agg(
+        F.bool_or(delivers_page()).alias("delivered"), F.max("error").alias("error")
+    )
+    missing = pages.where(~F.col("delivered")).orderBy("endpoint", "page").collect()
+    if missing:
+        reasons = "; ".join(f"{r.endpoint} page {r.page}: {r.error or 'no valid body'}" for r in missing)
+        return FeedDelivery(kind, None, healthy=False, error=f"missing {reasons}")
+    if replies.isEmpty():
+        return FeedDelivery(kind, None, healthy=False, error="no reply")
     records = parse_feed(replies, kind).records.join(
         replies.select("fetch_id", F.col("requested_at").alias("fetched_at")), "fetch_id"
     )
@@ -269,10 +275,15 @@ def delivery_from_responses(responses: DataFrame, kind: str) -> FeedDelivery:
 
 
 def daily_run_from_replies(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
-    """The daily run fed by the API request log: replies parsed into both feeds, then curated."""
+    """The daily run fed by the whole API request log, days with a missing page held back.
+
+    The log spans many days. A day on which an endpoint did not deliver every
+    requested page is left out for that endpoint and logged.
+    """
+    from feedloom.sources.feeds import complete_days
     from feedloom.sources.tables import feed_responses
 
-    responses = feed_responses(spark, folder)
+    responses = complete_days(feed_responses(spark, folder))
     feeds = {kind: delivery_from_responses(responses, kind) for kind in ("users", "messages")}
     root = fresh_dir(spark, "daily-replies")
     return run_daily(feeds, vault_keys(spark, folder), f"{root}/curated", f"{root}/protected", run_date)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from feedloom.sources.feeds import fetch, land_bodies, parse_bodies, read_landed
+import pytest
+
+from feedloom.sources.feeds import complete_days, fetch, land_bodies, parse_bodies, parse_landed, read_landed, valid_array_of_objects
 from feedloom.sources.schemas import MESSAGE_RECORD
 
 # Made-up replies: a good array, a cut-off array, an error object, an empty
@@ -35,26 +37,108 @@ def test_landing_is_one_line_per_healthy_body(spark, scratch_dir):
     assert landed.where(F.col("body").rlike("[\r\n]")).count() == 0
 
 
+@pytest.mark.parametrize(
+    "body, valid",
+    [
+        (' [{"id": "a"}] ', True),
+        ("[]", True),
+        ('[{"id": {"x": [1]}, "id": null}]', True),
+        ('[{"id": "a"}] trailing', False),
+        ('[{"id": "a"}][{"id": "b"}]', False),
+        ('[{"id": "a"}],[{"id": "b"}]', False),
+        ('[{"id": "a"}], "b": [{"id": "b"}]', False),
+        ('[{"id": "a"}]}', False),
+        ('[{"id": "a"}]]', False),
+        ("[{'id': 'a'}]", False),
+        ('[{"id": NaN}]', False),
+        ('["{x"]', False),
+        ("[null]", False),
+        ("null", False),
+        ("", False),
+        (None, False),
+    ],
+)
+def test_only_one_whole_json_array_of_objects_is_valid(spark, body, valid):
+    row = spark.createDataFrame([(body,)], "body string").select(valid_array_of_objects(F.col("body"))).first()
+    assert row[0] is valid
+
+
+def test_fetched_replies_are_landed_and_parsed_from_there(spark, scratch_dir):
+    # Made-up pages: one answers, one drops the connection, one is down.
+    def transport(url):
+        if url.endswith("page=2"):
+            raise ConnectionResetError("connection dropped")
+        return (503, None, "503 Service Unavailable") if url.endswith("page=3") else (200, '[{"id": "a"},\n {"id": "b"}]', None)
+
+    pages = [(i, "https://api.test/messages", i) for i in (1, 2, 3)] + [(4, "https://api.test/messages", None)]
+    fetch(spark.createDataFrame(pages, "fetch_id long, endpoint string, page int"), transport).write.parquet(f"{scratch_dir}/log")
+    log = spark.read.parquet(f"{scratch_dir}/log")
+    got = {r.fetch_id: (r.status_code, r.error) for r in log.collect()}
+    assert got == {1: (200, None), 2: (None, "request failed: connection dropped"), 3: (503, "503 Service Unavailable"), 4: (200, None)}
+    assert log.where("requested_at IS NULL").count() == 0
+    land_bodies(log, f"{scratch_dir}/raw")
+    parsed = parse_landed(spark, f"{scratch_dir}/raw", "messages")
+    assert sorted((r.fetch_id, r.pos, r.id) for r in parsed.records.collect()) == [(1, 0, "a"), (1, 1, "b"), (4, 0, "a"), (4, 1, "b")]
+    assert parse_landed(spark, f"{scratch_dir}/raw", "users").records.count() == 0
+
+
 def test_fetch_uses_the_transport_and_keeps_failures(spark):
     pages = {"https://api.test/ok": (200, "[]", None), "https://api.test/down": (503, None, "503 Service Unavailable")}
-    requests = spark.createDataFrame([(1, "https://api.test/ok"), (2, "https://api.test/down")], "fetch_id long, endpoint string")
+    requests = spark.createDataFrame([(1, "https://api.test/ok", None), (2, "https://api.test/down", None)], "fetch_id long, endpoint string, page int")
     got = {r.fetch_id: (r.status_code, r.body, r.error) for r in fetch(requests, pages.__getitem__).collect()}
     assert got == {1: (200, "[]", None), 2: (503, None, "503 Service Unavailable")}
 
 
-def test_delivery_from_replies_parses_healthy_bodies_and_flags_dead_feeds(spark):
+REQUEST_LOG = "fetch_id long, endpoint string, page int, requested_at timestamp, status_code int, error string, body string"
+
+
+def test_a_delivery_needs_a_valid_reply_for_every_page(spark):
     import datetime as dt
 
     from feedloom.plans.ingest import delivery_from_responses
 
     at = dt.datetime(2024, 4, 1, 2, 0, tzinfo=dt.timezone.utc)
-    replies = spark.createDataFrame(
-        [(fid, ep, at, st, err, body) for fid, ep, st, err, body in REPLIES],
-        "fetch_id long, endpoint string, requested_at timestamp, status_code int, error string, body string",
-    )
-    messages = delivery_from_responses(replies, "messages")
+    # All requests of an endpoint ask for page 1, so the good reply makes up for the others.
+    log = [(fid, ep, 1, at, st, err, body) for fid, ep, st, err, body in REPLIES]
+    messages = delivery_from_responses(spark.createDataFrame(log, REQUEST_LOG), "messages")
     assert messages.healthy
     assert sorted(r.id for r in messages.records.collect()) == ["a", "b"]
     assert "fetched_at" in messages.records.columns
-    users = delivery_from_responses(replies, "users")
+    users = delivery_from_responses(spark.createDataFrame(log, REQUEST_LOG), "users")
     assert not users.healthy and users.records is None and "timeout" in users.error
+    cut_off = (8, "https://api.test/v1/messages", 2, at, 200, None, '[{"id": "e"')
+    partial = delivery_from_responses(spark.createDataFrame([*log, cut_off], REQUEST_LOG), "messages")
+    assert not partial.healthy and "page 2: no valid body" in partial.error and "page 1" not in partial.error
+
+
+def test_a_missing_page_leaves_the_earlier_snapshot(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    from feedloom.plans.ingest import FeedDelivery, FeedUnavailable, delivery_from_responses, run_daily
+    from feedloom.sources.tables import user_records, vault_keys
+
+    at = dt.datetime(2024, 4, 1, 2, 0, tzinfo=dt.timezone.utc)
+    url = "https://api.test/messages"
+    log = [(1, url, 1, at, 200, None, '[{"id": "a"}]'), (2, url, 2, at, 503, "503 Service Unavailable", None)]
+    spark.range(3).write.parquet(f"{scratch_dir}/curated/user/recent")
+    feeds = {
+        "users": FeedDelivery("users", user_records(spark, sf001)),
+        "messages": delivery_from_responses(spark.createDataFrame(log, REQUEST_LOG), "messages"),
+    }
+    with pytest.raises(FeedUnavailable, match="page 2: 503"):
+        run_daily(feeds, vault_keys(spark, sf001), f"{scratch_dir}/curated", f"{scratch_dir}/protected", "2024-04-01")
+    assert spark.read.parquet(f"{scratch_dir}/curated/user/recent").count() == 3
+
+
+def test_days_with_a_missing_page_are_held_back(spark):
+    import datetime as dt
+
+    days = [dt.datetime(2024, 4, d, 2, 0, tzinfo=dt.timezone.utc) for d in (1, 2)]
+    url = "https://api.test/messages"
+    log = [
+        (1, url, 1, days[0], 200, None, "[]"),
+        (2, url, 2, days[0], None, "timeout", None),
+        (3, url, 1, days[1], None, "timeout", None),
+        (4, url, 1, days[1], 200, None, "[]"),
+    ]
+    assert sorted(r.fetch_id for r in complete_days(spark.createDataFrame(log, REQUEST_LOG)).collect()) == [3, 4]
