@@ -45,13 +45,18 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def side_by_side(frames: Sequence[tuple[DataFrame, Sequence[str | Column] | None]]) -> DataFrame:
-    """Lay results next to each other by row position, padding short ones with empty text.
+    """Lay results next to each other by row position (see :func:`aligned`), ordered by it."""
+    return aligned(frames).orderBy(POS).drop(POS)
+
+
+def aligned(frames: Sequence[tuple[DataFrame, Sequence[str | Column] | None]]) -> DataFrame:
+    """Join results by row position ``pos``, padding short ones with empty text.
 
     Each ``(frame, order_by)`` is fully ordered and numbered, its columns
     cast to text; the numbered frames are full-outer-joined on position.
     An ``order_by`` of None marks a frame known to hold exactly one row (a
     global aggregate), placed at position 1 without sorting. The result has
-    as many rows as the longest input, ordered by position.
+    as many rows as the longest input, in no order.
     """
     joined = None
     for frame, order_by in frames:
@@ -61,5 +66,4 @@ def side_by_side(frames: Sequence[tuple[DataFrame, Sequence[str | Column] | None
             numbered = as_text(with_position(frame, order_by))
         joined = numbered if joined is None else joined.join(numbered, POS, "full")
     cols = [c for c in joined.columns if c != POS]
-    padded = joined.select(POS, *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cols])
-    return padded.orderBy(POS).drop(POS)
+    return joined.select(POS, *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cols])

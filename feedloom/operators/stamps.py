@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 STAMP_COLUMNS = ("insert_date", "day", "month", "year")
 PART_COLUMNS = ("year", "month", "day")
+# The run date of jobs that are given none.
+RUN_DATE = "2024-04-01"
 
 
 def as_date(run_date: str | dt.date) -> dt.date:

@@ -28,15 +28,14 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.email import email_domain
 from feedloom.operators.protect import encrypt_columns
-from feedloom.operators.stamps import STAMP_COLUMNS
+from feedloom.operators.stamps import RUN_DATE, STAMP_COLUMNS
 from feedloom.plans.keys import active_key
 from feedloom.plans.messages import message_table
-from feedloom.plans.users import attribute_table, current_users, subscription_table
+from feedloom.plans.users import TIME_COLUMNS, attribute_table, current_users, subscription_table
 from feedloom.session import fresh_dir
 from feedloom.sinks.writers import publish
 from feedloom.sources.tables import message_records, user_records, vault_keys
 
-RUN_DATE = "2024-04-01"
 PERSONAL_USER_COLUMNS = ("firstName", "lastName", "address")
 PERSONAL_MESSAGE_COLUMNS = ("message",)
 
@@ -46,6 +45,12 @@ def user_table_of(current: DataFrame) -> DataFrame:
     return current.drop("profile", "subscription").withColumn("email_domain", email_domain("email"))
 
 
+def times_last(users: DataFrame) -> DataFrame:
+    """The stored column order: the parsed times follow the other feed columns, ``email_domain`` comes last."""
+    last = (*TIME_COLUMNS, "email_domain")
+    return users.select(*[c for c in users.columns if c not in last], *last)
+
+
 def ingest_users(records: DataFrame, out_root: str, run_date: str | dt.date) -> dict[str, DataFrame]:
     """Write user, user_attributes and user_subscription as recent snapshot plus dated archive.
 
@@ -57,7 +62,9 @@ def ingest_users(records: DataFrame, out_root: str, run_date: str | dt.date) ->
     current = current_users(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = {
-            "user": publish(user_table_of(current), f"{out_root}/user/recent", f"{out_root}/user/archive", run_date),
+            "user": publish(
+                times_last(user_table_of(current)), f"{out_root}/user/recent", f"{out_root}/user/archive", run_date
+            ),
             "user_attributes": publish(
                 attribute_table(current),
                 f"{out_root}/user_attributes/recent",
@@ -195,6 +202,7 @@ def run_daily(
     was. Returns the rows stored per dataset.
     """
     from feedloom.plans.reports import build_analytics_report, build_dq_report
+    from feedloom.operators.positional import POS
     from feedloom.sinks.writers import write_report
 
     for name in ("users", "messages"):
@@ -211,6 +219,7 @@ def run_daily(
     write_report(
         build_analytics_report(unstamped(msg), unstamped(curated["user"]), unstamped(curated["user_subscription"])),
         f"{out_root}/analytics_op/recent",
+        order_by=POS,
     )
     write_report(
         build_dq_report(
@@ -220,6 +229,7 @@ def run_daily(
             unstamped(msg),
         ),
         f"{out_root}/dq_op/recent",
+        order_by=POS,
     )
 
     publish(
@@ -229,7 +239,7 @@ def run_daily(
         run_date,
     )
     publish(
-        encrypt_columns(unstamped(msg), PERSONAL_MESSAGE_COLUMNS, message_key, in_place=True),
+        encrypt_columns(unstamped(msg), PERSONAL_MESSAGE_COLUMNS, message_key),
         f"{protected_root}/msg/recent",
         f"{protected_root}/msg/archive",
         run_date,

@@ -5,37 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.fernet import fernet_decrypt, fernet_encrypt, redact_keys
+from feedloom.functions.fernet import fernet_decrypt, fernet_encrypt
 from feedloom.operators.protect import decrypt_columns, encrypt_columns, rotate_columns
 from feedloom.plans.ingest import (
     PERSONAL_MESSAGE_COLUMNS,
     PERSONAL_USER_COLUMNS,
     RUN_DATE,
-    unstamped,
-    user_feed_ingest,
-    message_feed_ingest,
+    user_table_of,
 )
 from feedloom.plans.keys import active_key, named_key
+from feedloom.plans.messages import message_table
+from feedloom.plans.users import current_users
 from feedloom.session import fresh_dir
 from feedloom.sinks.writers import publish
-from feedloom.sources.tables import message_records, vault_keys
+from feedloom.sources.tables import message_records, user_records, vault_keys
+
+
+def _users(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated user rows, never stored in the clear by the jobs here."""
+    return user_table_of(current_users(user_records(spark, folder)))
+
 
 def publish_protected_users(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
     """Publish the current user table with names and address as tokens under the active ``pii`` key."""
-    redact_keys(spark)
     key = active_key(vault_keys(spark, folder), "pii")
-    users = unstamped(user_feed_ingest(spark, folder, run_date))
+    users = _users(spark, folder)
     root = fresh_dir(spark, "protected")
     return publish(encrypt_columns(users, PERSONAL_USER_COLUMNS, key), f"{root}/user/recent", f"{root}/user/archive", run_date)
 
 
 def publish_protected_messages(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
     """Publish the message table with bodies as tokens under the active ``message`` key."""
-    redact_keys(spark)
     key = active_key(vault_keys(spark, folder), "message")
-    msgs = unstamped(message_feed_ingest(spark, folder, run_date))
+    msgs = message_table(message_records(spark, folder))
     root = fresh_dir(spark, "protected")
-    return publish(encrypt_columns(msgs, PERSONAL_MESSAGE_COLUMNS, key, in_place=True), f"{root}/msg/recent", f"{root}/msg/archive", run_date)
+    return publish(encrypt_columns(msgs, PERSONAL_MESSAGE_COLUMNS, key), f"{root}/msg/recent", f"{root}/msg/archive", run_date)
 
 
 def protected_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +48,8 @@ def protected_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     ``date_end`` (a copy of ``email``) is an unrelated column whose name
     merely contains the suffix; it keeps its name and value.
     """
-    redact_keys(spark)
     key = active_key(vault_keys(spark, folder), "pii")
-    users = unstamped(user_feed_ingest(spark, folder)).withColumn("date_end", F.col("email"))
+    users = _users(spark, folder).withColumn("date_end", F.col("email"))
     path = f"{fresh_dir(spark, 'round-trip')}/user_en"
     encrypt_columns(users, PERSONAL_USER_COLUMNS, key).write.parquet(path)
     stored = spark.read.parquet(path)
@@ -93,10 +96,9 @@ def key_rotation_reencrypt(
     spark: SparkSession, folder: str, old_key_name: str = "pii-2023"
 ) -> DataFrame:
     """Re-encrypt the protected user columns from a retired key to the active ``pii`` key."""
-    redact_keys(spark)
     keys = vault_keys(spark, folder)
     old, new = named_key(keys, old_key_name), active_key(keys, "pii")
-    users = unstamped(user_feed_ingest(spark, folder))
+    users = _users(spark, folder)
     under_old = encrypt_columns(users.select("userId", *PERSONAL_USER_COLUMNS), PERSONAL_USER_COLUMNS, old)
     path = f"{fresh_dir(spark, 'rotation')}/user_en"
     under_old.write.parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedloom.operators.positional import side_by_side
+from feedloom.operators.positional import POS, aligned
 from feedloom.operators.quality import duplicate_keys, null_counts, null_profile
 from feedloom.plans._sql import feed_time_sql
 from feedloom.plans.ingest import user_table_of
@@ -49,21 +49,21 @@ DQ_COLUMNS = (
 
 
 def build_analytics_report(msg: DataFrame, user: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Messages per day, never-messaged users, active subscription rows and inactive senders, side by side."""
+    """Messages per day, never-messaged users, active subscription rows and inactive senders, aligned by row position."""
     per_day = daily_message_counts(msg)
-    return side_by_side(
+    return aligned(
         [
             (per_day, [F.desc("msg_cnt"), F.asc_nulls_last("createdAt_dt")]),
             (lonely_users(user, msg), ["lonely_usrId"]),
             (active_subscription_rows(subscriptions), None),
             (freemium_users(current_subscription_rows(subscriptions), msg), ["freemiuim_userId"]),
         ]
-    ).select(*ANALYTICS_COLUMNS)
+    ).select(POS, *ANALYTICS_COLUMNS)
 
 
 def build_dq_report(user: DataFrame, attributes: DataFrame, subscriptions: DataFrame, msg: DataFrame) -> DataFrame:
-    """The ten quality checks side by side: three shared null-count scans and two repeated-key lists."""
-    report = side_by_side(
+    """The ten quality checks aligned by row position: three shared null-count scans and two repeated-key lists."""
+    report = aligned(
         [
             (null_counts(user, USER_NULL_CHECKS), None),
             (duplicate_keys(msg.select("msgId"), "msgId", "dup_msgId_cnt"), ["msgId"]),
@@ -72,7 +72,7 @@ def build_dq_report(user: DataFrame, attributes: DataFrame, subscriptions: DataF
             (null_counts(subscriptions, SUBSCRIPTION_NULL_CHECKS), None),
         ]
     )
-    return report.select(*DQ_COLUMNS)
+    return report.select(POS, *DQ_COLUMNS)
 
 
 def _read_report(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
@@ -86,7 +86,7 @@ def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
     current = current_users(user_records(spark, folder))
     msg = message_table(message_records(spark, folder))
     path = f"{fresh_dir(spark, 'reports')}/analytics_op/recent"
-    write_report(build_analytics_report(msg, user_table_of(current), subscription_table(current)), path)
+    write_report(build_analytics_report(msg, user_table_of(current), subscription_table(current)), path, order_by=POS)
     return _read_report(spark, path, ANALYTICS_COLUMNS)
 
 
@@ -96,7 +96,9 @@ def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     msg = message_table(message_records(spark, folder))
     path = f"{fresh_dir(spark, 'reports')}/dq_op/recent"
     write_report(
-        build_dq_report(user_table_of(current), attribute_table(current), subscription_table(current), msg), path
+        build_dq_report(user_table_of(current), attribute_table(current), subscription_table(current), msg),
+        path,
+        order_by=POS,
     )
     return _read_report(spark, path, DQ_COLUMNS)
 

@@ -19,7 +19,10 @@ from feedloom.functions.times import feed_time, utc_date, utc_month
 from feedloom.operators.latest import latest_per_key
 from feedloom.operators.nested import explode_child, flatten_struct
 from feedloom.operators.quality import duplicate_keys, null_counts
+from feedloom.operators.stamps import RUN_DATE, STAMP_COLUMNS
 from feedloom.plans._sql import current_users_sql, feed_time_sql, first_delivery_sql
+from feedloom.session import fresh_dir
+from feedloom.sinks.writers import publish
 from feedloom.sources.tables import message_records, user_records
 
 TIME_COLUMNS = ("createdAt", "updatedAt", "birthDate")
@@ -75,9 +78,15 @@ FROM cur
 """
 
 
-def user_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-to-one attribute table split off the current user rows."""
-    return attribute_table(_current(spark, folder))
+def _stored(table: DataFrame, name: str, run_date: str) -> DataFrame:
+    """Store a child table as recent snapshot plus dated archive; the stored rows without their stamps."""
+    root = f"{fresh_dir(table.sparkSession, 'curated')}/{name}"
+    return publish(table, f"{root}/recent", f"{root}/archive", run_date).drop(*STAMP_COLUMNS)
+
+
+def user_attributes(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The one-to-one attribute table split off the current user rows, stored and returned."""
+    return _stored(attribute_table(_current(spark, folder)), "user_attributes", run_date)
 
 
 USER_ATTRIBUTES_SQL = f"""
@@ -99,9 +108,9 @@ cursub AS (
 )"""
 
 
-def user_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    """The subscription history of the current user rows, one placeholder row for none."""
-    return subscription_table(_current(spark, folder))
+def user_subscriptions(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The subscription history of the current user rows, one placeholder row for none; stored and returned."""
+    return _stored(subscription_table(_current(spark, folder)), "user_subscription", run_date)
 
 
 USER_SUBSCRIPTIONS_SQL = f"WITH {_SUBS_SQL}\nSELECT * FROM subs"

@@ -95,12 +95,11 @@ def publish(
     return spark.read.parquet(recent_path)
 
 
-def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report as CSV with a header, rows in ``df``'s order.
+def write_report(df: DataFrame, path: str, order_by: str) -> None:
+    """Write a report as one CSV file with a header, rows in the order of ``order_by``, which is left out.
 
-    With ``single_file`` the ordered partitions are concatenated into one
-    file (``coalesce(1)`` keeps the sort order); reports are summaries, not
-    tables, so one writer task is the intended cost.
+    A report is read as a single ordered file, so one task sorts (spilling to
+    disk if need be) and writes it. Its id lists grow with the user table.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(order_by).drop(order_by)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
