@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.fernet import fernet_decrypt, fernet_encrypt
+from feedloom.functions.text import EMAIL_PATTERN, PHONE_PATTERN
 from feedloom.operators.protect import decrypt_columns, encrypt_columns, rotate_columns
 from feedloom.plans.ingest import (
     PERSONAL_MESSAGE_COLUMNS,
@@ -42,6 +43,25 @@ def publish_protected_messages(spark: SparkSession, folder: str, run_date: str =
     return publish(encrypt_columns(msgs, PERSONAL_MESSAGE_COLUMNS, key), f"{root}/msg/recent", f"{root}/msg/archive", run_date)
 
 
+def redact_messages(messages: DataFrame) -> DataFrame:
+    """Mask e-mail addresses, then phone numbers, in the bodies; add how many of each were masked."""
+    without_emails = F.regexp_replace("message", EMAIL_PATTERN, "[email]")
+    return messages.withColumns(
+        {
+            "message": F.regexp_replace(without_emails, PHONE_PATTERN, "[phone]"),
+            "emails": F.coalesce(F.regexp_count("message", F.lit(EMAIL_PATTERN)), F.lit(0)),
+            "phones": F.coalesce(F.regexp_count(without_emails, F.lit(PHONE_PATTERN)), F.lit(0)),
+        }
+    )
+
+
+def publish_redacted_messages(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Publish a readable message table with e-mail addresses and phone numbers masked."""
+    root = f"{fresh_dir(spark, 'protected')}/msg_redacted"
+    masked = redact_messages(message_table(message_records(spark, folder)))
+    return publish(masked, f"{root}/recent", f"{root}/archive", run_date)
+
+
 def protected_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encrypt personal user columns, store as Parquet, read back and decrypt to the exact plaintext.
 

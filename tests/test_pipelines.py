@@ -97,3 +97,28 @@ def test_backfill_writes_one_folder_per_day_and_reads_back_text_parts(spark, scr
     assert dict(back.dtypes)["month"] == "string"
     counts = {r.day: r["count"] for r in back.groupBy("day").count().collect()}
     assert counts == {"01": 3, "02": 3, "03": 1}
+
+
+def test_redaction_masks_and_counts(spark):
+    # Made-up bodies with made-up addresses and numbers.
+    bodies = ["x a.b@c.example.com1 y", "a@b.com1x@y.org +1 234-567 8901!", "a@b +123456", None, ""]
+    once = protected.redact_messages(spark.createDataFrame([(b,) for b in bodies], "message string"))
+    assert [tuple(r) for r in once.collect()] == [
+        ("x [email]1 y", 1, 0),
+        ("[email][email] [phone]!", 2, 1),
+        ("a@b +123456", 0, 0),
+        (None, 0, 0),
+        ("", 0, 0),
+    ]
+    again = protected.redact_messages(once.select("message"))
+    assert [r.message for r in again.collect()] == [r.message for r in once.collect()]
+
+
+def test_keys_are_hidden_from_plans(spark, sf001):
+    from feedloom.functions.fernet import fernet_encrypt
+    from feedloom.plans.keys import active_key
+
+    key = active_key(vault_keys(spark, sf001), "message")
+    plan = spark.range(1).select(fernet_encrypt(F.lit("x").substr(F.lit(1), F.col("id").cast("int")), key))
+    shown = plan._jdf.queryExecution().toString().lower()
+    assert key.encryption.hex() not in shown and key.inner_pad.hex() not in shown
