@@ -1,12 +1,20 @@
-"""Upserting records into a stored current-state table."""
+"""Upserting records into a stored current-state table.
+
+A stored table is a folder of versions, ``v=<number>``. Each merge writes only
+the rows it brings, one per key, and every ``COMPACT_EVERY``-th one writes the
+whole table instead. So a merge costs what its updates cost, and a reader
+combines the last whole table with the few versions after it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMPACT_EVERY = 16
+
 
 def newest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row greatest in ``order_by`` (nulls in the first column excluded).
@@ -34,3 +42,34 @@ def merge_current(stored: DataFrame | None, updates: DataFrame, key: str, order_
     """
     both = updates if stored is None else stored.unionByName(updates.select(*stored.columns))
     return newest_per_key(both, key, order_by)
+
+
+def merge_version(updates: DataFrame, root: str, version: int, key: str, order_by: Sequence[str]) -> None:
+    """Merge ``updates`` into the table stored in ``root`` as its version ``version``, counted from 0.
+
+    A failed or repeated merge rewrites only its own version, from the same
+    earlier ones, so it can be run again at any time.
+    """
+    earlier = _versions_to_read(root, version - 1)
+    whole = (version + 1) % COMPACT_EVERY == 0
+    stored = updates.sparkSession.read.parquet(*earlier) if whole else None
+    merge_current(stored, updates, key, order_by).write.mode("overwrite").parquet(_version_path(root, version))
+
+
+def read_merged(spark: SparkSession, root: str, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The table stored in ``root`` after its newest version."""
+    # Versions without rows change nothing, so it does no harm that this skips them.
+    newest = spark.read.parquet(root).agg(F.max("v")).first()[0]
+    if newest is None:
+        return spark.read.parquet(root).drop("v")
+    return merge_current(None, spark.read.parquet(*_versions_to_read(root, newest)), key, order_by)
+
+
+def _version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version}"
+
+
+def _versions_to_read(root: str, newest: int) -> list[str]:
+    """The last whole table up to version ``newest``, and the versions after it."""
+    whole = (newest + 1) // COMPACT_EVERY * COMPACT_EVERY - 1
+    return [_version_path(root, v) for v in range(max(whole, 0), newest + 1)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.functions.times import utc_date
-from feedloom.operators.merge import merge_current
+from feedloom.operators.merge import merge_current, merge_version, read_merged
 from feedloom.plans._sql import feed_time_sql
 from feedloom.plans.users import user_table
 from feedloom.session import fresh_dir
@@ -15,23 +15,14 @@ KEY = "userId"
 ORDER = ("updatedAt", "fetched_at")
 
 
-def version_path(table_root: str, version: int) -> str:
-    return f"{table_root.rstrip('/')}/v={version:08d}"
+def merge_users(updates: DataFrame, table_root: str, version: int) -> None:
+    """Merge user records into the current-user table in ``table_root`` as version ``version``."""
+    merge_version(user_table(updates), table_root, version, KEY, ORDER)
 
 
-def merge_version(updates: DataFrame, table_root: str, version: int) -> str:
-    """Write version ``version`` of the table: version ``version - 1`` with ``updates`` merged in.
-
-    Each version is a complete table in its own folder, so a failed or
-    repeated merge rewrites only its own version and readers of earlier
-    versions are never disturbed.
-    """
-    spark = updates.sparkSession
-    shaped = user_table(updates)
-    previous = spark.read.parquet(version_path(table_root, version - 1)) if version > 0 else None
-    path = version_path(table_root, version)
-    merge_current(previous, shaped, KEY, ORDER).write.mode("overwrite").parquet(path)
-    return path
+def read_current_users(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current-user table: one row per user."""
+    return read_merged(spark, table_root, KEY, ORDER)
 
 
 def merge_by_fetch_day(records: DataFrame, work_root: str) -> DataFrame:
@@ -44,14 +35,12 @@ def merge_by_fetch_day(records: DataFrame, work_root: str) -> DataFrame:
     spark = records.sparkSession
     landing, table_root = f"{work_root}/by_fetch_day", f"{work_root}/table"
     records.withColumn("fetch_day", utc_date("fetched_at")).write.partitionBy("fetch_day").parquet(landing)
-    days = [r.fetch_day for r in spark.read.parquet(landing).select("fetch_day").distinct().orderBy("fetch_day").collect()]
-    path = None
+    landed = spark.read.schema("fetch_day date").parquet(landing)
+    days = [r.fetch_day for r in landed.distinct().orderBy("fetch_day").collect()]
     for version, day in enumerate(days):
-        updates = spark.read.parquet(f"{landing}/fetch_day={day.isoformat()}")
-        path = merge_version(updates.select(*records.columns), table_root, version)
-    if path is None:
-        return merge_current(None, user_table(records), KEY, ORDER)
-    return spark.read.parquet(path)
+        updates = spark.read.schema(records.schema).parquet(f"{landing}/fetch_day={day.isoformat()}")
+        merge_users(updates, table_root, version)
+    return read_current_users(spark, table_root) if days else merge_current(None, user_table(records), KEY, ORDER)
 
 
 def user_current_merge(spark: SparkSession, folder: str) -> DataFrame:

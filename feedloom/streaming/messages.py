@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.times import feed_time, utc_date
+from feedloom.operators.merge import merge_version, read_merged
 from feedloom.plans.messages import message_table
 
 
@@ -84,34 +85,27 @@ def read_first_deliveries(spark: SparkSession, table_root: str) -> DataFrame:
     )
 
 
-def _write_batch(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id:010d}")
-
-    return write
-
-
-def count_by_sender(stream: DataFrame, updates_root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+def count_by_sender(stream: DataFrame, table_root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Running message counts per sender, repeats included; null senders form one row.
 
-    The aggregation state lives in the checkpoint. Each micro-batch writes
-    the counts it changed under ``batch=<id>``; a replayed batch overwrites
-    its own folder. :func:`read_sender_counts` reads the latest count per sender.
+    The aggregation state lives in the checkpoint. Each micro-batch merges
+    the counts it changed into the table in ``table_root`` as a version of
+    its own; counts only grow, so the greatest is the latest. A replayed
+    batch rewrites its own version. Read the table with
+    :func:`read_sender_counts`.
     """
     counts = stream.groupBy("senderId").agg(F.count(F.lit(1)).alias("messages"))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(updates_root))
+        .foreachBatch(lambda batch, batch_id: merge_version(batch, table_root, batch_id, "senderId", ["messages"]))
     )
     return _start(writer, trigger_once)
 
 
-def read_sender_counts(spark: SparkSession, updates_root: str) -> DataFrame:
-    """The latest running count of every sender from the per-batch updates."""
-    updates = spark.read.parquet(updates_root)
-    latest = updates.groupBy("senderId").agg(F.max(F.struct("batch", "messages")).alias("m"))
-    return latest.select("senderId", F.col("m.messages").alias("messages"))
+def read_sender_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest running count of every sender."""
+    return read_merged(spark, table_root, "senderId", ["messages"])
 
 
 def daily_counts(

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.plans.current import merge_version
+from feedloom.plans.current import merge_users
 
 
 def current_users_stream(stream: DataFrame, table_root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Upsert each micro-batch into the stored current-user table.
 
-    Batch ``n`` writes version ``n`` as version ``n - 1`` with the batch
-    merged in (greatest ``updatedAt``, then ``fetched_at``, wins; a null
-    ``updatedAt`` never inserts or replaces). A replayed batch rewrites the
-    same version from the same inputs, so restarts neither lose nor double
-    anything. The newest version is the current table.
+    Batch ``n`` becomes version ``n`` of the table (greatest ``updatedAt``,
+    then ``fetched_at``, wins; a null ``updatedAt`` never inserts or
+    replaces). A replayed batch rewrites its own version from the same
+    inputs, so restarts neither lose nor double anything. A table belongs to
+    one checkpoint, which numbers its versions. Read it with
+    :func:`feedloom.plans.current.read_current_users`.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: merge_version(batch, table_root, batch_id)
+        lambda batch, batch_id: merge_users(batch, table_root, batch_id)
     )
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from feedloom.operators.merge import merge_current
+import pytest
+
+from feedloom.operators.merge import merge_current, merge_version, read_merged
 
 UTC = dt.timezone.utc
 T = [dt.datetime(2024, 1, d, tzinfo=UTC) for d in range(1, 6)]
@@ -26,3 +28,22 @@ def test_merge_keeps_newest_and_ignores_unknown_update_times(spark):
     assert got == {"1": "new", "2": "keep", "4": "b"}
     again = merge_current(merged, updates, "userId", ["updatedAt", "fetched_at"])
     assert {r.userId: r.city for r in again.collect()} == got
+
+
+@pytest.mark.parametrize("merges", [3, 16, 18])
+def test_stored_versions_add_up_to_one_merge(spark, scratch_dir, merges):
+    order = ["updatedAt", "fetched_at"]
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [  # user 0 is in each merge, and every third merge brings an older version
+        (str(user), start + dt.timedelta(days=m - 5 * (m % 3 == 2)), start + dt.timedelta(days=m), f"merge {m}")
+        for m in range(merges) for user in (0, m)
+    ]
+    feed = spark.createDataFrame(rows, "userId string, updatedAt timestamp, fetched_at timestamp, city string").coalesce(1).cache()
+    for m in range(merges):
+        merge_version(feed.where(feed.city == f"merge {m}"), scratch_dir, m, "userId", order)
+    want = sorted(merge_current(None, feed, "userId", order).collect())
+    assert sorted(read_merged(spark, scratch_dir, "userId", order).collect()) == want
+    # The last merge done again, in its place and as a further one, changes nothing.
+    for again in (merges - 1, merges):
+        merge_version(feed.where(feed.city == f"merge {merges - 1}"), scratch_dir, again, "userId", order)
+        assert sorted(read_merged(spark, scratch_dir, "userId", order).collect()) == want
