@@ -128,7 +128,7 @@ def two_hop_reach(edges: DataFrame, heavy_out_degree: int = 1000) -> DataFrame:
     paths through them are listed, at most that many per incoming edge.
     For *heavy* middles (at most ``|E| / heavy_out_degree`` of them), a
     source reaches their whole target set, so for each distinct set of
-    heavy neighbours the union of their targets is sized once, and only
+    heavy neighbours the union of their targets is listed once, and only
     the light pairs already inside that union are discounted:
 
         reach_2(s) = |P(s) minus H(s)| + |H(s) minus {s}|
@@ -153,34 +153,30 @@ def two_hop_reach(edges: DataFrame, heavy_out_degree: int = 1000) -> DataFrame:
         pairs.select("s", F.col("x").alias("v")).unionByName(via_light).where(F.col("s") != F.col("v")).distinct()
     )
     heavy_links = pairs.join(heavy, "x", "left_semi")  # (s, x) with x heavy
-    covered = (
-        light_pairs.join(heavy_out, "v")
-        .join(heavy_links, ["s", "x"], "left_semi")
-        .select("s", "v")
-        .distinct()
-    )
-    light_only = light_pairs.join(covered, ["s", "v"], "left_anti").groupBy("s").agg(
-        F.count(F.lit(1)).alias("light_only")
-    )
-    # Each source's set of heavy neighbours has at most |heavy| members.
-    signatures = heavy_links.groupBy("s").agg(F.sort_array(F.collect_set("x")).alias("sig"))
-    union_sizes = (
-        signatures.select("sig").distinct()
-        .select("sig", F.explode("sig").alias("x"))
+    # Sources with the same heavy neighbours form a class, named by its least member. Two 64-bit
+    # hashes and the count stand for the set, so no source's neighbours are gathered in one row.
+    neighbours = [F.count("x").alias("n"), *(F.bit_xor(F.xxhash64("x", F.lit(i))).alias(f"h{i}") for i in (0, 1))]
+    sets = heavy_links.groupBy("s").agg(*neighbours)
+    named = sets.groupBy("n", "h0", "h1").agg(F.min("s").alias("class"))
+    class_of = sets.join(named, ["n", "h0", "h1"]).select("s", "class").checkpoint()
+    class_targets = (
+        heavy_links.join(class_of.where(F.col("s") == F.col("class")), "s")
         .join(heavy_out, "x")
-        .select("sig", "v")
+        .select("class", "v")
         .distinct()
-        .groupBy("sig")
-        .agg(F.count(F.lit(1)).alias("union_size"))
     )
+    light_only = (
+        light_pairs.join(class_of, "s", "left")
+        .join(class_targets, ["class", "v"], "left_anti")
+        .groupBy("s")
+        .agg(F.count(F.lit(1)).alias("light_only"))
+    )
+    union_sizes = class_targets.groupBy("class").agg(F.count(F.lit(1)).alias("union_size"))
     reaches_self = (
-        heavy_links.join(heavy_out, (heavy_links["x"] == heavy_out["x"]) & (heavy_out["v"] == heavy_links["s"]), "left_semi")
-        .select("s")
-        .distinct()
-        .withColumn("self", F.lit(1))
+        class_of.withColumn("v", F.col("s")).join(class_targets, ["class", "v"], "left_semi").select("s", F.lit(1).alias("self"))
     )
     heavy_part = (
-        signatures.join(union_sizes, "sig")
+        class_of.join(union_sizes, "class")
         .join(reaches_self, "s", "left")
         .select("s", (F.col("union_size") - F.coalesce("self", F.lit(0))).alias("heavy_part"))
     )
