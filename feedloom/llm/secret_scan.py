@@ -3,18 +3,20 @@
 Beside three fixed patterns, long tokens go through a battery of randomness
 tests for the encoding their characters suggest: chi-squared uniformity over
 the alphabet, runs above and below its middle, and serial correlation. A token
-is reported when the battery finds nothing against randomness and language is
-ruled out as its source. The latter is judged by how rarely its characters
-repeat, against what text of the same length would show, so short tokens need
-stronger evidence; over all tokens of a document the rate of false discoveries
-is held down by the Benjamini-Hochberg rule.
+is reported when the battery finds nothing against randomness and harmless
+writing is ruled out as its source: words, identifiers, paths and numbers. The
+latter is judged by how much less likely such writing yields the token than
+random characters of its encoding do, so hexadecimal and decimal strings are
+judged as such. Over a document's tokens of like encoding the rate of false
+discoveries is held down by the Benjamini-Hochberg rule; numbers and keys are
+not counted with plain words.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -37,8 +39,49 @@ ALPHABETS = (
     UPPER + LOWER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_",
 )
 ORDERS = [{c: i for i, c in enumerate(a)} for a in ALPHABETS]
-# In written language two letters agree with probability 0.066, and three with 0.0055.
-TWO_AGREE, THREE_AGREE = 0.066, 0.0055
+
+# Frequent words of several languages and of technical names, for the letters that follow each other in writing.
+WORDS = """
+the of and to in is that for it as was with be by on not he his but at are this have from or had an they which one you were all her she there
+would their we him been has when who will no more if out so up said what its about than into them can only other time new some could these two may
+first then do any like my now over such our man even most made after also did many off before must well back through years where much your way down
+should because each just people those good state world government business system information development international experience technology
+der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer um am sind
+noch wie einem einen so zum war haben nur oder aber vor zur bis mehr durch man dann soll wenn zwischen immer gegen jahr schon gesellschaft entwicklung
+wirtschaft moeglichkeit versicherung arbeit verkehr schaft keit lichen heit ungen stadt recht
+de la le et les des en un du une que est pour qui dans par plus pas au sur ne se ce il sont avec ou son aux comme mais cette ses tout nous leur bien
+fait deux meme ans aussi entre temps peut sans encore toujours monde gouvernement question travail beaucoup eaux elle ment
+el los del las por con para una su al lo como pero sus este ya todo esta muy sobre tambien hasta hay donde quien desde durante siempre ciudad nuestro
+trabajo gobierno desarrollo informacion di che non per sono della alla anche piu questo nella quando stato essere ogni citta
+nao uma dos mais foi ele das tem seu sua ser muito het een van niet zijn voor maar ook naar worden deze jaar
+user name file path data type value index list string number get set add remove update delete create config test default error http https www com org
+html image class object method function module package import export server client request response message key query table column page post id url
+src lib usr local bin python script version build check handler manager service unknown exception attribute context parse write read load json xml
+"""
+
+
+def following() -> dict[str, dict[str, float]]:
+    """Bits that each letter takes in writing after each other letter, or after ``^``, which stands for a word's start."""
+    letters, pairs = Counter("".join(WORDS.split())), Counter()
+    for word in WORDS.split():
+        pairs.update(zip("^" + word, word, strict=False))
+    share = {c: (letters[c] + 5) / (letters.total() + 5 * len(LOWER)) for c in LOWER}
+    seen = {a: sum(pairs[a, b] for b in LOWER) for a in "^" + LOWER}
+    return {a: {b: -math.log2((pairs[a, b] + 10 * share[b]) / (seen[a] + 10)) for b in LOWER} for a in seen}
+
+
+FOLLOWING = following()
+# How often writing goes on from one sort of character to the next: lower case, capital, digit, sign; "^" starts a token.
+SORTS = {
+    "^": (0.5, 0.3, 0.1, 0.1), "a": (0.9, 0.04, 0.02, 0.04), "A": (0.35, 0.55, 0.03, 0.07),
+    "0": (0.06, 0.06, 0.73, 0.15), "/": (0.55, 0.2, 0.15, 0.1),
+}
+TURNS = {a: {b: -math.log2(p) for b, p in zip("aA0/", shares, strict=True)} for a, shares in SORTS.items()}
+# Written numbers have many zeros, equal digits in a row and digits that count up or down; the rest is even.
+ZERO, EQUAL, UP, DOWN, EVEN = 0.25, 0.25, 0.2, 0.05, 0.25
+# A day, and perhaps a time, at the start of a number; all are taken as equally likely in two centuries.
+STAMP = re.compile(r"(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])((?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9])?")
+DAY_BITS, TIME_BITS = math.log2(200 * 12 * 31), math.log2(24 * 60 * 60)
 
 
 def normal_tail(z: float) -> float:
@@ -46,9 +89,14 @@ def normal_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def encoding(token: str) -> dict[str, int]:
+    """The places of the characters in the narrowest alphabet that holds all of ``token``."""
+    return next(o for o in ORDERS if o.keys() >= set(token))
+
+
 def randomness(token: str) -> float:
     """The battery's combined p-value under uniform random characters; small for anything regular."""
-    order = next(o for o in ORDERS if o.keys() >= set(token))
+    order = encoding(token)
     n, letters = len(token), len(order)
     values = [order[c] for c in token]
     # Chi-squared, with its exact mean and variance for expected counts below one, and a normal tail.
@@ -68,20 +116,53 @@ def randomness(token: str) -> float:
     return min(1.0, 3 * min(uniform, turns, serial))
 
 
-def language(token: str) -> float:
-    """The probability that written language of this length repeats its characters as rarely as ``token``."""
-    n = len(token)
-    pairs, triples = n * (n - 1) / 2, n * (n - 1) * (n - 2) / 6
-    same = sum(c * (c - 1) / 2 for c in Counter(token.lower()).values())
-    variance = pairs * TWO_AGREE * (1 - TWO_AGREE) + 6 * triples * (THREE_AGREE - TWO_AGREE**2)
-    return normal_tail((pairs * TWO_AGREE - same) / math.sqrt(variance))
+def digit_bits(before: str, digit: str) -> float:
+    """Bits that ``digit`` takes in a written number after the character ``before``."""
+    if before not in DIGITS:
+        return math.log2(10)
+    step = (int(digit) - int(before)) % 10
+    return -math.log2(EVEN / 10 + ZERO * (digit == "0") + {0: EQUAL, 1: UP, 9: DOWN}.get(step, 0.0))
+
+
+def writing_bits(token: str) -> float:
+    """Bits that ``token`` takes as harmless writing: the less likely it is as such, the more."""
+    bits, sort, before, start = 0.0, "^", "^", 0
+    if token.isdigit() and (stamp := STAMP.match(token)):
+        bits, sort, before, start = DAY_BITS + (TIME_BITS if stamp[1] else 0.0), "0", "^", stamp.end()
+    for c in token[start:]:
+        now = "a" if c in LOWER else "A" if c in UPPER else "0" if c in DIGITS else "/"
+        bits += TURNS[sort][now]
+        if now == "0":
+            bits += digit_bits(before, c)
+        elif now == "/":
+            bits += 2  # one of four signs
+        else:
+            # A capital after a small letter starts a word.
+            inside = before.isalpha() and not (now == "A" and sort == "a")
+            bits += FOLLOWING[before.lower() if inside else "^"][c.lower()]
+        sort, before = now, c
+    return bits
+
+
+def writing(token: str) -> float:
+    """How likely harmless writing yields ``token``, relative to random characters of its encoding; one at most.
+
+    Writing gives a ratio of ``p`` or less with probability ``p`` at most, so it serves as a p-value.
+    """
+    return 2.0 ** min(0.0, len(token) * math.log2(len(encoding(token))) - writing_bits(token))
 
 
 def random_tokens(tokens: list[tuple[int, int, str]], false_rate: float, least: float) -> list[tuple[int, int]]:
-    """Spans of the tokens that are random strings, with at most ``false_rate`` false ones expected among them."""
-    judged = sorted((language(token), start, end, token) for start, end, token in tokens)
-    passing = max((i for i, (p, *_) in enumerate(judged, 1) if p <= false_rate * i / len(judged)), default=0)
-    return [(start, end) for _, start, end, token in judged[:passing] if randomness(token) >= least]
+    """Spans of the tokens that are random strings, with at most ``false_rate`` false ones expected among those of an encoding."""
+    encodings = defaultdict(list)
+    for start, end, token in tokens:
+        encodings[len(encoding(token))].append((writing(token), start, end, token))
+    found = []
+    for judged in encodings.values():
+        judged.sort()
+        passing = max((i for i, (p, *_) in enumerate(judged, 1) if p <= false_rate * i / len(judged)), default=0)
+        found += [(start, end) for _, start, end, token in judged[:passing] if randomness(token) >= least]
+    return found
 
 
 def find_secrets(text: str, false_rate: float = 0.01, least: float = 0.001) -> list[tuple[int, int, int]]:
