@@ -21,8 +21,9 @@ from feedloom.llm.frames import SPACES, documents, join_groups, stage
 
 WINDOW = 8
 FEATURES = ("length", "word", "symbols", "lines", "repeats")
-# Standard deviations that a group's spread is never taken to be smaller than.
-FLOORS = (0.5, 0.1, 0.1, 0.15, 0.2)
+# Standard deviations that a group's spread is never taken to be smaller than. Most texts have no symbols or repeats at
+# all; there the floor is what one symbol, one repeated line, or the ten words of such a line come to in a text of 250 words.
+FLOORS = (0.5, 0.1, 0.03, 0.06, 0.2)
 SHARE = 0.75
 # The kept share looks narrower than the whole; for five normal variables and three quarters, by this factor.
 CONSISTENCY = 1.41
