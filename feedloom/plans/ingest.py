@@ -20,6 +20,7 @@ Archives hold one ``year=/month=/day=`` folder per run date.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -36,6 +37,8 @@ from feedloom.session import fresh_dir
 from feedloom.sinks.writers import publish
 from feedloom.sources.tables import message_records, user_records, vault_keys
 
+log = logging.getLogger(__name__)
+
 PERSONAL_USER_COLUMNS = ("firstName", "lastName", "address")
 PERSONAL_MESSAGE_COLUMNS = ("message",)
 
@@ -257,6 +260,14 @@ def daily_run(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> Dat
     return run_daily(feeds, vault_keys(spark, folder), f"{root}/curated", f"{root}/protected", run_date)
 
 
+def delivered_records(replies: DataFrame, kind: str) -> DataFrame:
+    """The records of every valid reply of one feed kind, with their request time as ``fetched_at``."""
+    from feedloom.sources.feeds import parse_feed
+
+    times = replies.select("fetch_id", F.col("requested_at").alias("fetched_at"))
+    return parse_feed(replies, kind).records.join(times, "fetch_id").drop("fetch_id", "pos")
+
+
 def delivery_from_responses(responses: DataFrame, kind: str) -> FeedDelivery:
     """A run's delivery of one feed kind (``users`` or ``messages``) from its API replies.
 
@@ -266,7 +277,7 @@ def delivery_from_responses(responses: DataFrame, kind: str) -> FeedDelivery:
     delivered: part of a feed must not replace a full snapshot. Only the
     failed pages' numbers and errors come to the driver.
     """
-    from feedloom.sources.feeds import delivers_page, endpoint_kind, parse_feed
+    from feedloom.sources.feeds import delivers_page, endpoint_kind
 
     replies = responses.where(endpoint_kind("endpoint") == F.lit(kind))
     pages = replies.groupBy("endpoint", "page").agg(
@@ -278,22 +289,34 @@ def delivery_from_responses(responses: DataFrame, kind: str) -> FeedDelivery:
         return FeedDelivery(kind, None, healthy=False, error=f"missing {reasons}")
     if replies.isEmpty():
         return FeedDelivery(kind, None, healthy=False, error="no reply")
-    records = parse_feed(replies, kind).records.join(
-        replies.select("fetch_id", F.col("requested_at").alias("fetched_at")), "fetch_id"
-    )
-    return FeedDelivery(kind, records.drop("fetch_id", "pos"))
+    return FeedDelivery(kind, delivered_records(replies, kind))
 
 
-def daily_run_from_replies(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
-    """The daily run fed by the whole API request log, days with a missing page held back.
+def updates_from_responses(responses: DataFrame, kind: str) -> FeedDelivery:
+    """Everything that a request log of many days delivered of one feed kind, page by page.
 
-    The log spans many days. A day on which an endpoint did not deliver every
-    requested page is left out for that endpoint and logged.
+    Each delivered page is an update: users are merged to their newest
+    version and messages add up. So a missing page takes away nothing that
+    other pages or days delivered; it is named in the program's log. The
+    delivery is unhealthy only when no page at all was delivered.
     """
-    from feedloom.sources.feeds import complete_days
+    from feedloom.functions.times import utc_date
+    from feedloom.sources.feeds import delivers_page, endpoint_kind
+
+    replies = responses.where(endpoint_kind("endpoint") == F.lit(kind))
+    pages = replies.groupBy("endpoint", utc_date("requested_at").alias("day"), "page").agg(F.bool_or(delivers_page()).alias("delivered"))
+    for r in pages.where(~F.col("delivered")).orderBy("endpoint", "day", "page").collect():
+        log.warning("%s: page %s of %s was not delivered", r.endpoint, r.page, r.day)
+    if replies.where(delivers_page()).isEmpty():
+        return FeedDelivery(kind, None, healthy=False, error="no page delivered")
+    return FeedDelivery(kind, delivered_records(replies, kind))
+
+
+def daily_run_from_replies(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The daily run fed by the whole API request log, every delivered page merged as an update."""
     from feedloom.sources.tables import feed_responses
 
-    responses = complete_days(feed_responses(spark, folder))
-    feeds = {kind: delivery_from_responses(responses, kind) for kind in ("users", "messages")}
+    responses = feed_responses(spark, folder)
+    feeds = {kind: updates_from_responses(responses, kind) for kind in ("users", "messages")}
     root = fresh_dir(spark, "daily-replies")
     return run_daily(feeds, vault_keys(spark, folder), f"{root}/curated", f"{root}/protected", run_date)

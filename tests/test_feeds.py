@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 import pytest
 
-from feedloom.sources.feeds import complete_days, fetch, land_bodies, parse_bodies, parse_landed, read_landed, valid_array_of_objects
+from feedloom.sources.feeds import fetch, land_bodies, parse_bodies, parse_landed, read_landed, valid_array_of_objects
 from feedloom.sources.schemas import MESSAGE_RECORD
 
 # Made-up replies: a good array, a cut-off array, an error object, an empty
@@ -130,15 +130,20 @@ def test_a_missing_page_leaves_the_earlier_snapshot(spark, sf001, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/curated/user/recent").count() == 3
 
 
-def test_days_with_a_missing_page_are_held_back(spark):
+def test_a_missing_page_takes_nothing_from_the_pages_delivered(spark, caplog):
     import datetime as dt
 
+    from feedloom.plans.ingest import updates_from_responses
+
     days = [dt.datetime(2024, 4, d, 2, 0, tzinfo=dt.timezone.utc) for d in (1, 2)]
     url = "https://api.test/messages"
     log = [
-        (1, url, 1, days[0], 200, None, "[]"),
+        (1, url, 1, days[0], 200, None, '[{"id": "a"}]'),
         (2, url, 2, days[0], None, "timeout", None),
         (3, url, 1, days[1], None, "timeout", None),
-        (4, url, 1, days[1], 200, None, "[]"),
+        (4, url, 1, days[1], 200, None, '[{"id": "b"}]'),
     ]
-    assert sorted(r.fetch_id for r in complete_days(spark.createDataFrame(log, REQUEST_LOG)).collect()) == [3, 4]
+    found = updates_from_responses(spark.createDataFrame(log, REQUEST_LOG), "messages")
+    assert found.healthy and sorted(r.id for r in found.records.collect()) == ["a", "b"]
+    assert [r.getMessage() for r in caplog.records if "not delivered" in r.getMessage()] == [f"{url}: page 2 of 2024-04-01 was not delivered"]
+    assert not updates_from_responses(spark.createDataFrame(log[1:3], REQUEST_LOG), "messages").healthy
