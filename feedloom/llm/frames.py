@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.session import fresh_dir
@@ -66,6 +66,24 @@ def join_groups(rows: DataFrame, groups: DataFrame, group: str, spread: int = 32
     return dealt.join(repeated, same, "left").drop("__deal", "__of_deal", "of")
 
 
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Add each row's place ``at`` (from 0, by ``order``) in its group and the group's ``total`` of rows.
+
+    ``group`` must not be null. Rows are dealt by range over group and order,
+    so a large group spreads over many tasks; only the runs, one for each
+    group in a partition, are summed up in order.
+    """
+    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ordered = stage(ordered.withColumns({"__part": F.spark_partition_id(), "__line": F.monotonically_increasing_id()}), "numbered")
+    runs = ordered.groupBy(group, "__part").agg(F.min("__line").alias("__first"), F.count("*").alias("__many"))
+    all_runs = Window.partitionBy(group)
+    earlier = all_runs.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("__many").over(earlier), F.lit(0)) - F.col("__first")
+    runs = runs.select(group, "__part", before.alias("__shift"), F.sum("__many").over(all_runs).alias("total"))
+    at = (F.col("__line") + F.col("__shift")).alias("at")
+    return ordered.join(runs, [group, "__part"]).select(*rows.columns, at, "total")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``max_bytes`` (or one row) in each."""
     for batch in batches:
