@@ -49,6 +49,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.most_words = most_words
         self.mark = self._find_mark()
+        self.opens_word = self._ids_with_space()
         self._forget()
 
     def _find_mark(self) -> int | None:
@@ -56,6 +57,14 @@ class TextEncoder:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(["a", " a \0 a "], add_special_tokens=False)]
         return ids[1][1] if len(ids[1]) == 3 and ids[1][::2] == ids[0] * 2 else None
 
+    def _ids_with_space(self) -> np.ndarray:
+        """Which ids begin with a space; they tell words apart in one long text."""
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens
+        found = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items() if space else ():
+            found[i] = token.startswith(space[0])
+        return found
+
     def _forget(self) -> None:
         # Entry 0 is the empty list of ids.
         self.after_space: dict[str, int] = {}
@@ -79,9 +88,14 @@ class TextEncoder:
 
     def _encode_words(self, words: list[str]) -> int:
         """Like ``_encode`` for words without white space at their ends or a NUL, a few hundred to a text."""
-        texts = [" \0 ".join([*words[i : i + 500], ""]) for i in range(0, len(words), 500)]
+        if self.mark is None:
+            texts = [" ".join(["", *words[i : i + 500]]) for i in range(0, len(words), 500)]
+        else:
+            texts = [" \0 ".join([*words[i : i + 500], ""]) for i in range(0, len(words), 500)]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+        if self.mark is None:
+            return self._append(ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids)))
         marks = np.flatnonzero(ids == self.mark)
         return self._append(np.delete(ids, marks), np.diff(marks, prepend=-1) - 1)
 
@@ -90,7 +104,8 @@ class TextEncoder:
         new = list({w for w in words if w not in known})
         if new:
             alone = [w for w in new if w and not w[0].isspace() and not w[-1].isspace() and "\0" not in w]
-            first = self._encode([before + w for w in alone]) if self.mark is None else self._encode_words(alone)
+            together = self.mark is not None or (before and self.opens_word.any())
+            first = self._encode_words(alone) if together else self._encode([before + w for w in alone])
             known.update(dict.fromkeys(new, -1))
             known.update(zip(alone, range(first, first + len(alone)), strict=True))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))

@@ -161,7 +161,8 @@ def prove(leaves: DataFrame) -> DataFrame:
     """
     # A prefix tells the null language, which comes first, from one named "".
     named = leaves.withColumn("tree", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")))
-    rows = numbered(named.withColumnRenamed("leaf", "digest"), "tree", "doc_id", "digest")
+    # Kept, since finding the ranges reads all rows once more and the leaves come from whole texts.
+    rows = numbered(stage(named.withColumnRenamed("leaf", "digest"), "merkle-leaves"), "tree", "doc_id", "digest")
     layers, subroots = build_trees(rows)
 
     tops = numbered(subroots.select(F.lit("all").alias("tree"), F.col("tree").alias("name"), "digest"), "tree", "name")

@@ -85,7 +85,7 @@ def even_shards(sizes: list[int], shards: int) -> list[int]:
 
     What is larger than an equal share of itself and all after it gets a shard
     of its own. For the rest the least sufficient capacity is found by
-    bisection, to a thousandth of a share.
+    bisection, closely enough for the last shard to be as full as the others.
     """
     alone, left = 0, sum(sizes)
     while alone < min(len(sizes), shards - 1) and sizes[alone] * (shards - alone) >= left:
@@ -98,7 +98,7 @@ def even_shards(sizes: list[int], shards: int) -> list[int]:
     # A shard is only opened when all others hold more than a share, so this capacity is enough.
     low, high = max(share, rest[0]), share + rest[0]
     best = best_fit_decreasing(rest, high)
-    while high - low > share // 1000:
+    while high - low > share // 20_000:
         middle = (low + high) // 2
         placed = best_fit_decreasing(rest, middle)
         if max(placed) < many:

@@ -154,34 +154,40 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     content = tokenizer_json(tokenizer)
     width = 2 if largest_id(content) < 1 << 16 else 4
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(content).encode
+        for batch in slices(batches):
+            ids, bounds = encode(batch.column("text"))
+            closed = np.insert(ids, bounds[1:], end_id).astype(f"<u{width}")
+            ends = (bounds + np.arange(len(bounds))) * width
+            values = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends.astype("<i8")), pa.py_buffer(closed)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values.cast(pa.binary())], names=["doc_id", "ids"])
+
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, partition = encoder(content).encode, TaskContext.get().partitionId()
+        partition = TaskContext.get().partitionId()
         part, held, keys, own = 0, 0, [], []
 
         def shard() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([Shard.pack(partition, part, keys, own, width)], pa.binary())], names=["value"])
 
-        for batch in slices(batches):
-            ids, bounds = encode(batch.column("text"))
-            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:], strict=False):
-                if held and held + b - a >= shard_ids:
+        for batch in slices(batches, "ids"):
+            for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+                ids = np.frombuffer(value, f"<u{width}")
+                if held and held + len(ids) > shard_ids:
                     yield shard()
                     part, held, keys, own = part + 1, 0, [], []
                 keys.append(doc_id)
-                own.append(np.append(ids[a:b], np.uint32(end_id)).astype(f"<u{width}"))
-                held += b - a + 1
+                own.append(ids)
+                held += len(ids)
         if keys:
             yield shard()
 
-    # The text's hash as a second key splits the rows of a repeated id over partitions.
-    ordered = (
-        id_and_text(docs)
-        .withColumn("_text_hash", F.xxhash64("text"))
-        .repartitionByRange("doc_id", "_text_hash")
-        .sortWithinPartitions("doc_id", "_text_hash")
-    )
+    # Texts are encoded where they lie, so that only ids, less than half as large, are sorted and moved. Their hash as a
+    # second key splits the rows of a repeated document id over partitions.
+    found = id_and_text(docs).mapInArrow(encoded, "doc_id long, ids binary").withColumn("ids_hash", F.xxhash64("ids"))
+    ordered = stage(found, "encoded-documents").repartitionByRange("doc_id", "ids_hash").sortWithinPartitions("doc_id", "ids_hash")
     # The text writer ends each value with a line feed, which closes a shard.
-    files = ordered.drop("_text_hash").mapInArrow(shards, "value binary")
+    files = ordered.drop("ids_hash").mapInArrow(shards, "value binary")
     files.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 
