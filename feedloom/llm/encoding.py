@@ -99,19 +99,31 @@ class TextEncoder:
         marks = np.flatnonzero(ids == self.mark)
         return self._append(np.delete(ids, marks), np.diff(marks, prepend=-1) - 1)
 
-    def _entries(self, words: list[str], known: dict[str, int], before: str) -> np.ndarray:
-        """Each word's entry when ``before`` stands in front of it; -1 if the word cannot be encoded by itself."""
-        new = list({w for w in words if w not in known})
-        if new:
-            alone = [w for w in new if w and not w[0].isspace() and not w[-1].isspace() and "\0" not in w]
-            together = self.mark is not None or (before and self.opens_word.any())
-            first = self._encode_words(alone) if together else self._encode([before + w for w in alone])
-            known.update(dict.fromkeys(new, -1))
-            known.update(zip(alone, range(first, first + len(alone)), strict=True))
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    def _entries(self, words: list[str], lasting: np.ndarray, known: dict[str, int], before: str) -> np.ndarray:
+        """Each word's entry when ``before`` stands in front of it; -1 if the word cannot be encoded by itself.
+
+        New words are remembered if they are ``lasting``; the entries of the others come last.
+        """
+        entries = np.fromiter((known.get(w, -2) for w in words), np.int64, len(words))
+        new = np.flatnonzero(entries == -2)
+        new = np.concatenate([new[lasting[new]], new[~lasting[new]]])
+        entries[new] = -1
+        texts = [words[i] for i in new]
+        fit = np.fromiter((w != "" and not w[0].isspace() and not w[-1].isspace() and "\0" not in w for w in texts), bool, len(new))
+        alone = [w for w, is_fit in zip(texts, fit.tolist(), strict=True) if is_fit]
+        together = self.mark is not None or (before and self.opens_word.any())
+        first = self._encode_words(alone) if together else self._encode([before + w for w in alone])
+        entries[new[fit]] = np.arange(first, first + len(alone))
+        many = int(np.count_nonzero(lasting[new]))
+        known.update(zip(texts[:many], entries[new[:many]].tolist(), strict=True))
+        self.lasting = first + int(np.count_nonzero(fit[:many]))
+        return entries
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in a row (uint32), and where each text's ids start and the last ones end."""
+        """All ids of ``texts`` in a row (uint32), and where each text's ids start and the last ones end.
+
+        Words that occur more than once in ``texts`` are remembered for the next ones.
+        """
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         if len(self.after_space) > self.most_words:
@@ -122,8 +134,10 @@ class TextEncoder:
         codes, vocabulary = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
         firsts = bounds[:-1]
 
-        entries = self._entries(vocabulary, self.after_space, " ")[codes]
-        entries[firsts] = self._entries([vocabulary[c] for c in codes[firsts]], self.opening, "")
+        opening, of = np.unique(codes[firsts], return_inverse=True)
+        opening = self._entries([vocabulary[c] for c in opening], np.ones(len(opening), bool), self.opening, "")[of]
+        entries = self._entries(vocabulary, np.bincount(codes) > 1, self.after_space, " ")[codes]
+        entries[firsts] = opening
         whole = np.flatnonzero(np.minimum.reduceat(entries, firsts) < 0)
         if len(whole):
             at = self._encode(texts.take(pa.array(whole)).to_pylist())
@@ -135,4 +149,6 @@ class TextEncoder:
         ends = np.cumsum(counts)
         total = int(ends[-1])
         ids = self.ids[np.repeat(self.starts[entries] - (ends - counts), counts) + np.arange(total)]
+        self.starts, self.counts = self.starts[: self.lasting], self.counts[: self.lasting]
+        self.ids = self.ids[: self.starts[-1] + self.counts[-1]]
         return ids, np.concatenate([[0], ends])[bounds]

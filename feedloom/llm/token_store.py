@@ -34,6 +34,7 @@ from feedloom.session import fresh_dir
 
 MAGIC = int.from_bytes(b"TOKSHARD", "little")
 HEADER = 8
+NO_ID = -(2**63)  # where documents without an id are ranked
 
 
 def scramble(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -154,6 +155,13 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     content = tokenizer_json(tokenizer)
     width = 2 if largest_id(content) < 1 << 16 else 4
 
+    # The ids that bound ranges of about equally many documents. They come from the ids alone, so that texts are read and
+    # encoded once, where they lie, and only their token ids, which are smaller, move and are sorted.
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    shares = [i / ranges for i in range(1, ranges)]
+    bounding = np.array((docs.agg(F.percentile_approx(key, shares)).first()[0] if shares else None) or [], np.int64)
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content).encode
         for batch in slices(batches):
@@ -161,7 +169,12 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             closed = np.insert(ids, bounds[1:], end_id).astype(f"<u{width}")
             ends = (bounds + np.arange(len(bounds))) * width
             values = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends.astype("<i8")), pa.py_buffer(closed)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values.cast(pa.binary())], names=["doc_id", "ids"])
+            keys = batch.column("doc_id").fill_null(NO_ID).to_numpy()
+            # An id that bounds several ranges, since many rows share it, is dealt among them.
+            low, high = (np.searchsorted(bounding, keys, side) for side in ("left", "right"))
+            place = low + np.arange(len(keys)) % (high - low + 1)
+            columns = [pa.array(place, pa.int32()), batch.column("doc_id"), values.cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["range", "doc_id", "ids"])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
@@ -182,12 +195,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if keys:
             yield shard()
 
-    # Texts are encoded where they lie, so that only ids, less than half as large, are sorted and moved. Their hash as a
-    # second key splits the rows of a repeated document id over partitions.
-    found = id_and_text(docs).mapInArrow(encoded, "doc_id long, ids binary").withColumn("ids_hash", F.xxhash64("ids"))
-    ordered = stage(found, "encoded-documents").repartitionByRange("doc_id", "ids_hash").sortWithinPartitions("doc_id", "ids_hash")
+    found = id_and_text(docs).mapInArrow(encoded, "range int, doc_id long, ids binary")
+    ordered = found.repartitionById(ranges, "range").sortWithinPartitions("doc_id")
     # The text writer ends each value with a line feed, which closes a shard.
-    files = ordered.drop("ids_hash").mapInArrow(shards, "value binary")
+    files = ordered.select("doc_id", "ids").mapInArrow(shards, "value binary")
     files.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 
