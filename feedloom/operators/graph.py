@@ -8,7 +8,7 @@ numbers per round to decide convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.session import ensure_checkpoint_dir
@@ -189,3 +189,63 @@ def two_hop_reach(edges: DataFrame, heavy_out_degree: int = 1000) -> DataFrame:
             (F.coalesce("light_only", F.lit(0)) + F.coalesce("heavy_part", F.lit(0))).alias("reach_2"),
         )
     )
+
+
+def suggest_contacts(edges: DataFrame, top: int = 10, heavy_degree: int = 1000) -> DataFrame:
+    """Per vertex ``v``: the ``top`` vertices that are no contacts of it but share the most contacts with it.
+
+    ``edges`` has ``src`` and ``dst``; direction, repeats and self-loops don't
+    matter. Returns ``v``, ``position`` (from 1), ``other`` and ``common``,
+    the exact number of shared contacts; ties go to the lesser vertex.
+
+    Pairs that share a contact with at most ``heavy_degree`` contacts of its
+    own are listed. The others, the *heavy* ones, would yield pairs by the
+    square of their contacts, so theirs are never listed. Vertices with equal
+    sets of heavy contacts form a class, and what two vertices share of heavy
+    contacts depends on their classes alone. Each class has one ranking of the
+    vertices by that number. A vertex takes from it as many places as it has
+    contacts and ``top`` more, since only its contacts can be in the way.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = undirected(edges).checkpoint()
+    degree = links.groupBy("src").agg(F.count("*").alias("degree"))
+    heavy = degree.where(F.col("degree") > heavy_degree).select(F.col("src").alias("dst")).checkpoint()
+    heavy_links = links.join(heavy, "dst", "left_semi")
+
+    light = links.join(heavy, "dst", "left_anti").select(F.col("src").alias("v"), F.col("dst").alias("x"))
+    through = light.join(light.withColumnRenamed("v", "other"), "x").where(F.col("v") != F.col("other"))
+    listed = through.groupBy("v", "other").agg(F.count("*").alias("common"))
+
+    sets = heavy_links.groupBy("src").agg(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("dst", F.lit(i))).alias(f"h{i}") for i in (0, 1)))
+    named = sets.groupBy("n", "h0", "h1").agg(F.min("src").alias("class"))
+    classes = sets.join(named, ["n", "h0", "h1"]).select(F.col("src").alias("v"), "class").checkpoint()
+    members = heavy_links.join(classes.where(F.col("v") == F.col("class")), heavy_links["src"] == classes["v"]).select("class", "dst")
+    shared = members.join(members.withColumnRenamed("class", "other_class"), "dst").groupBy("class", "other_class")
+    shared = shared.agg(F.count("*").alias("heavy_common")).checkpoint()
+    others = classes.select(F.col("v").alias("other"), F.col("class").alias("other_class"))
+
+    listed = (
+        listed.join(classes, "v", "left").join(others, "other", "left").join(shared, ["class", "other_class"], "left")
+        .select("v", "other", (F.col("common") + F.coalesce("heavy_common", F.lit(0))).alias("common"))
+    )
+    best_first = Window.partitionBy("class").orderBy(F.desc("heavy_common"), "other")
+    ranking = (
+        shared.join(others, "other_class")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= heavy_degree + top + 1)
+        .select("class", "place", "other", F.col("heavy_common").alias("common"))
+    )
+    sized = classes.join(degree, classes["v"] == degree["src"]).select("v", "class", "degree")
+    places = F.explode(F.sequence(F.lit(1), (F.col("degree") + top + 1).cast("int"))).alias("place")
+    ranked = sized.where(F.col("degree") <= heavy_degree).select("v", "class", places).join(ranking, ["class", "place"])
+    # The few heavy vertices have too many contacts for that; they look at all members of the classes.
+    for_heavy = (
+        sized.where(F.col("degree") > heavy_degree).join(shared, "class").join(others, "other_class")
+        .select("v", "other", F.col("heavy_common").alias("common"))
+    )
+    candidates = listed.unionByName(ranked.select("v", "other", "common")).unionByName(for_heavy).where(F.col("v") != F.col("other"))
+    strangers = candidates.join(links.select(F.col("src").alias("v"), F.col("dst").alias("other")), ["v", "other"], "left_anti")
+    # A pair found both ways has its full number in the listed row, which is never the lesser one.
+    counted = strangers.groupBy("v", "other").agg(F.max("common").alias("common"))
+    order = Window.partitionBy("v").orderBy(F.desc("common"), "other")
+    return counted.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top).select("v", "position", "other", "common")

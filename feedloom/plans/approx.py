@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, StructField, StructType
 
 from feedloom.functions.text import code_points
 from feedloom.functions.times import feed_time, utc_date, utc_month
+from feedloom.operators.replace import read_stored, replace_partitions
+from feedloom.session import fresh_dir
 from feedloom.sources.tables import message_records
 
 # Relative standard deviation of the HyperLogLog++ distinct counts (1%).
@@ -86,3 +89,50 @@ def message_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# ------------------------------------------------- stored daily summaries
+
+# 2^14 registers: distinct counts within about 0.8% (one standard deviation), in 16 KB a day.
+SKETCH_SIZE = 14
+SUMMARY = StructType([StructField("users", BinaryType()), StructField("day", DateType())])
+
+
+def add_activity(messages: DataFrame, summaries: str) -> None:
+    """Add a delivery of message records to the stored summaries, one sketch of active users per day of sending.
+
+    Only days that the delivery touches are written again, late messages'
+    days included. Adding a delivery again changes nothing.
+    """
+    sent = messages.select(F.explode(F.array("senderId", "receiverId")).alias("id"), utc_date(feed_time("createdAt")).alias("day"))
+    active = sent.where(F.col("id").isNotNull() & F.col("day").isNotNull())
+    new = active.groupBy("day").agg(F.hll_sketch_agg("id", SKETCH_SIZE).alias("users")).select("users", "day")
+    stored = read_stored(messages.sparkSession, summaries, SUMMARY).withColumn("is_new", F.lit(False))
+    both = stored.unionByName(new.withColumn("is_new", F.lit(True)))
+    merged = both.groupBy("day").agg(F.hll_union_agg("users").alias("users"), F.bool_or("is_new").alias("touched"))
+    replace_partitions(merged.where("touched").select("users", "day"), summaries, by="day")
+
+
+def active_users(summaries: DataFrame, periods: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Per day with a summary: estimated distinct users over each period of days that ends with it."""
+    ends = F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("ago")
+    spread = summaries.select("users", F.col("day").alias("sent"), ends).withColumn("day", F.date_add("sent", F.col("ago")))
+    counts = [
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("ago") < n, F.col("users")))).cast("double").alias(f"users_{n}d") for n in periods
+    ]
+    # The end of a period counts only if the day itself has a summary.
+    return spread.groupBy("day").agg(F.bool_or(F.col("ago") == 0).alias("has_own"), *counts).where("has_own").drop("has_own")
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated daily, weekly and four-weekly active users, from daily summaries kept up to date by deliveries.
+
+    The last fetch day is added by itself, as a daily job would, and all
+    earlier ones before it in one go.
+    """
+    summaries = fresh_dir(spark, "active-users")
+    messages = message_records(spark, folder)
+    last = messages.agg(F.max(utc_date("fetched_at"))).first()[0]
+    add_activity(messages.where(utc_date("fetched_at") < F.lit(last)), summaries)
+    add_activity(messages.where(utc_date("fetched_at") == F.lit(last)), summaries)
+    return active_users(read_stored(spark, summaries, SUMMARY))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.times import feed_time, utc_date
 from feedloom.operators.latest import latest_per_key
+from feedloom.operators.temporal import as_of_join
 from feedloom.plans._sql import current_users_sql, feed_time_sql
 from feedloom.plans.users import _SUBS_SQL, current_subscription_rows, current_users, subscription_table, user_table
 from feedloom.sources.tables import message_records, user_records
@@ -48,6 +49,70 @@ SELECT v.userId, s.version, v.valid_from, s.valid_to, v.* EXCLUDE (userId, valid
 FROM v JOIN s ON v.userId IS NOT DISTINCT FROM s.userId AND v.valid_from = s.valid_from
 """
 
+
+
+def messages_with_sender_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message with its sender's version, city and country as they stood when it was sent."""
+    versions = user_version_history(spark, folder).groupBy(F.col("userId").alias("senderId"), "valid_from", "version")
+    states = versions.agg(F.min("city").alias("city"), F.min("country").alias("country"))
+    messages = message_records(spark, folder).select(
+        F.col("id").alias("msgId"), "senderId", feed_time("createdAt").alias("sent_at")
+    )
+    found = as_of_join(messages, states, "senderId", "sent_at", "valid_from")
+    return found.select("msgId", "senderId", "sent_at", "state.version", "state.city", "state.country")
+
+
+MESSAGES_WITH_SENDER_VERSION_SQL = f"""
+WITH h AS ({USER_VERSION_HISTORY_SQL}),
+v AS (SELECT userId, version, valid_from, min(city) AS city, min(country) AS country FROM h GROUP BY ALL),
+m AS (SELECT id AS msgId, senderId, {feed_time_sql('createdAt')} AS sent_at FROM message_records)
+SELECT msgId, senderId, sent_at, version, city, country FROM m ASOF LEFT JOIN v ON m.senderId = v.userId AND m.sent_at >= v.valid_from
+"""
+
+
+def user_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch day: the rows that entered or left the current user table, with their number of copies.
+
+    A row enters on the day it is delivered if no newer version of its user is
+    known by then, and leaves on the day that a newer one arrives. Those days
+    come from a narrow table with a row per user and fetch day, so no day's
+    table is built in full.
+    """
+    rows = user_table(user_records(spark, folder)).withColumn("fetch_day", utc_date("fetched_at")).drop("fetched_at")
+    rows = rows.where(F.col("updatedAt").isNotNull())
+    by_user = Window.partitionBy("user").orderBy("day")
+    newest = (
+        rows.groupBy(F.col("userId").alias("user"), F.col("fetch_day").alias("day"))
+        .agg(F.max("updatedAt").alias("delivered"))
+        .withColumn("newest", F.max("delivered").over(by_user))
+    )
+    # The day on which each newest version was replaced, if it was.
+    reigns = newest.groupBy("user", "newest").agg(F.min("day").alias("day"))
+    reigns = reigns.select("user", "newest", "day", F.lead("day").over(by_user).alias("until"))
+    same = F.col("userId").eqNullSafe(F.col("user")) & (F.col("updatedAt") == F.col("newest"))
+    current = rows.join(reigns, same).where(F.col("until").isNull() | (F.col("fetch_day") < F.col("until")))
+    entered = F.struct(F.col("fetch_day"), F.lit("added").alias("change"))
+    left = F.struct(F.col("until").alias("fetch_day"), F.lit("removed").alias("change"))
+    table = [c for c in rows.columns if c != "fetch_day"]
+    events = current.select(*table, F.explode(F.array(entered, left)).alias("e")).where("e.fetch_day is not null")
+    return events.groupBy("e.fetch_day", "e.change", *table).agg(F.count("*").alias("copies")).select("fetch_day", "change", "copies", *table)
+
+
+USER_CHANGE_LOG_SQL = f"""
+WITH u AS (SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS d, id AS userId, {feed_time_sql('createdAt')} AS createdAt,
+                  {feed_time_sql('updatedAt')} AS updatedAt, {feed_time_sql('birthDate')} AS birthDate, firstName, lastName, email, address,
+                  zipCode, city, country, profile, subscription FROM user_records),
+days AS (SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS day FROM user_records),
+t AS (SELECT day, u.* EXCLUDE (d) FROM days JOIN u ON u.d <= day AND updatedAt IS NOT NULL
+      QUALIFY updatedAt = max(updatedAt) OVER (PARTITION BY day, userId)),
+n AS (SELECT *, count(*) AS n FROM t GROUP BY ALL),
+shifted AS (SELECT (SELECT min(day) FROM days WHERE day > n.day) AS day, n.* EXCLUDE (day) FROM n),
+delta AS (SELECT * FROM n UNION ALL SELECT * REPLACE (-n AS n) FROM shifted WHERE day IS NOT NULL),
+c AS (SELECT * EXCLUDE (n), sum(n) AS n FROM delta GROUP BY ALL)
+SELECT day AS fetch_day, CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(n) AS BIGINT) AS copies, * EXCLUDE (day, n)
+FROM c WHERE n <> 0
+"""
+
 # ------------------------------------------------------- subscription months
 
 

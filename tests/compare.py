@@ -35,7 +35,8 @@ def canon(v):
     if isinstance(v, (float, np.floating)):
         if math.isnan(v):
             return None
-        return int(v) if float(v).is_integer() else round(float(v), 6)
+        rounded = round(float(v), 6)  # sums differ in their last digits with the order of their terms
+        return int(rounded) if rounded.is_integer() else rounded
     if isinstance(v, (int, np.integer)):
         return int(v)
     if isinstance(v, (pd.Timestamp, datetime.datetime)):

@@ -1,7 +1,11 @@
 """Graph questions checked against plain-Python computations on the sample tables."""
 
+import random
+
 import numpy as np
+import pytest
 
+from feedloom.operators.graph import suggest_contacts
 from feedloom.plans import graphs
 from tests.compare import duck
 
@@ -95,3 +99,21 @@ def test_a_long_path_is_one_component(spark):
     path = {(i * 7) % 1009 for i in range(1001)}
     assert {found[v] for v in path} == {min(path)}
     assert all(found[v] == v for v in range(2000) if v not in path)
+
+
+@pytest.mark.parametrize("heavy_degree", [0, 3, 12, 1000])
+def test_suggestions_equal_brute_force_however_many_vertices_are_heavy(spark, heavy_degree):
+    rng = random.Random(heavy_degree)
+    pairs = {(rng.choice("abcdefgh") + str(rng.randint(0, 5)), rng.choice("abcdefgh") + str(rng.randint(0, 5))) for _ in range(130)}
+    pairs |= {("hub", a) for a, _ in pairs}
+    contacts = {}
+    for a, b in pairs:
+        if a != b:
+            contacts.setdefault(a, set()).add(b)
+            contacts.setdefault(b, set()).add(a)
+    expected = set()
+    for v, own in contacts.items():
+        common = [(-len(own & theirs), other) for other, theirs in contacts.items() if other != v and other not in own and own & theirs]
+        expected |= {(v, i, other, -n) for i, (n, other) in enumerate(sorted(common)[:4], 1)}
+    found = suggest_contacts(spark.createDataFrame(list(pairs), "src string, dst string"), top=4, heavy_degree=heavy_degree)
+    assert {tuple(r) for r in found.collect()} == expected
