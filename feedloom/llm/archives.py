@@ -18,9 +18,11 @@ of up to a gigabyte.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
+import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,8 +35,9 @@ VERSION_LINES = {
     "1": "URL IP-address Archive-date Content-type Archive-length",
     "2": "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
 }
+COMMON = 1000
 CRLF = b"\r\n"
-CAPTURE = "record_id string, url string, ip string, date string, kind string, payload_digest string, payload_bytes long, rank decimal(38,0)"
+CAPTURE = "record_id string, url string, ip string, date string, kind string, payload_digest string, payload_bytes long, error string, rank decimal(38,0)"
 RECORD = "record_id string, type string, date string, url string, refers_to string, payload_digest string, http_headers map<string,string>, payload binary"
 
 
@@ -44,12 +47,10 @@ def sha1_base32(content: bytes) -> str:
 
 def unpacked(content: bytes) -> bytes:
     """The content of a file, whether stored plain or as one or many gzip members."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
-        parts.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(parts) if parts else content
+    if content[:2] != b"\x1f\x8b":
+        return content
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as file:
+        return file.read()
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -70,27 +71,33 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(offset, header fields, block) of each capture in an ARC file.
 
     Every version block sets the layout of the header lines after it; a file
-    without one is read as version 1. A record whose line does not fit the
-    layout, or that is cut short, ends the file with an error.
+    without one is read as version 1. A record that cannot be read has the one
+    field ``error`` and all its bytes as block. If it declares its length, the
+    next record follows; if not, or if it is cut short, it takes the rest of the file.
     """
     fields, at = VERSION_LINES["1"].split(), 0
     while at < len(content):
         end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r")
+        end = end if end >= 0 else len(content)
+        line = content[at:end].decode("utf-8", "replace").rstrip("\r")
         if not line:
             at += 1 if end == at else 2
             continue
         values = line.split(" ")
-        length = int(values[-1])
+        length = int(values[-1]) if re.fullmatch("[0-9]+", values[-1]) else None
+        if length is None or end + 1 + length > len(content):
+            yield at, {"error": "no length" if length is None else f"declares {length} bytes but {max(0, len(content) - end - 1)} follow"}, content[at:]
+            return
         block = content[end + 1 : end + 1 + length]
-        if len(block) < length:
-            raise ValueError(f"ARC record at byte {at} declares {length} bytes but {len(block)} follow")
         if line.startswith("filedesc:"):
-            version = block.split(b"\n", 1)[0].split(b" ")[0].decode()
-            fields = VERSION_LINES[version].split()
+            version = block.split(b"\n", 1)[0].split(b" ")[0].decode("utf-8", "replace")
+            if version in VERSION_LINES:
+                fields = VERSION_LINES[version].split()
+            else:
+                yield at, {"error": f"unknown version {version[:20]!r}"}, content[at : end + 1 + length]
+        elif len(values) != len(fields) or not re.fullmatch("[0-9]{14}", values[fields.index("Archive-date")]):
+            yield at, {"error": f"the header line does not fit the layout of {len(fields)} fields"}, content[at : end + 1 + length]
         else:
-            if len(values) != len(fields):
-                raise ValueError(f"ARC header line at byte {at} has {len(values)} fields, not {len(fields)}")
             yield at, dict(zip(fields, values, strict=True)), block
         at = end + 1 + length
 
@@ -101,20 +108,27 @@ def iso_date(date: str) -> str:
 
 
 def captures(arcs: DataFrame, rank_header: str, with_block: bool) -> DataFrame:
-    """A row per ARC record, with the identifier, date and payload digest that its WARC record gets."""
+    """A row per ARC record, with the identifier, date and payload digest that its WARC record gets.
+
+    Of a record that could not be read, the row has the ``error``, the file
+    and offset as ``url``, and its number of bytes.
+    """
     names = [c.split()[0] for c in CAPTURE.replace("decimal(38,0)", "decimal").split(", ")] + ["block"] * with_block
-    kinds = [*[pa.string()] * 6, pa.int64(), pa.string(), pa.binary()]
+    kinds = [*[pa.string()] * 6, pa.int64(), pa.string(), pa.string(), pa.binary()]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
                 rows, held = [], 0
                 for offset, fields, block in arc_records(unpacked(content.as_buffer().to_pybytes())):
-                    head, payload = split_http(block)
                     name = f"{path.rpartition('/')[2]}#{offset}"
+                    if "error" in fields:
+                        rows.append((None, name, None, None, None, None, len(block), fields["error"], None, *[None] * with_block))
+                        continue
+                    head, payload = split_http(block)
                     row = (
                         f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>", fields["URL"], fields["IP-address"], iso_date(fields["Archive-date"]),
-                        fields["Content-type"], sha1_base32(payload), len(payload), header_fields(head).get(rank_header.lower()),
+                        fields["Content-type"], sha1_base32(payload), len(payload), None, header_fields(head).get(rank_header.lower()),
                     )
                     rows.append((*row, block) if with_block else row)
                     held += len(block) * with_block
@@ -134,20 +148,27 @@ def warc_record(fields: list[tuple[str, str]], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, rank_header: str = "X-Capture-Number") -> None:
+def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, rank_header: str = "X-Capture-Number") -> DataFrame:
     """Convert the ARC files in ``arc_path`` to gzipped WARC files in the new folder ``warc_path``.
 
     Of captures with equal payloads (empty ones too), the one with the
     largest number in its HTTP header ``rank_header``, then the latest,
     becomes the response; the others become revisits, which keep their HTTP
-    headers but not the payload.
+    headers but not the payload. Records that cannot be read don't stop the
+    conversion; they are returned with their ``place``, ``bytes`` and ``error``.
     """
     arcs = spark.read.format("binaryFile").load(arc_path).select("path", "content")
-    light = stage(captures(arcs, rank_header, with_block=False), "arc-captures")
+    found = stage(captures(arcs, rank_header, with_block=False), "arc-captures")
+    light = found.where("error is null")
     first = F.max(F.struct("rank", "date", "record_id", "url")).alias("first")
-    owners = light.groupBy("payload_digest", "payload_bytes").agg(first)
-    # The blocks are joined by their own identifier, so a payload that many captures share is no hot key.
-    fates = light.join(owners, ["payload_digest", "payload_bytes"]).select("record_id", "first")
+    payload = ["payload_digest", "payload_bytes"]
+    owners = stage(light.groupBy(*payload).agg(first, F.count("*").alias("many")), "payload-owners")
+    # A payload of many captures, such as the empty one, would fill one task of a join. Fewer than COMMON payloads can have
+    # more than that share of the captures each, so those are broadcast. The blocks are joined by their own identifier.
+    is_common = F.col("many") > light.count() // COMMON
+    common = light.join(F.broadcast(owners.where(is_common)), payload, "left")
+    rare = common.where("first is null").drop("first", "many").join(owners.where(~is_common), payload)
+    fates = common.where("first is not null").select("record_id", "first").unionByName(rare.select("record_id", "first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,9 +193,10 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, rank_he
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
 
     first = [F.col(f"first.{c}").alias(f"of_{n}") for c, n in (("record_id", "id"), ("url", "url"), ("date", "date"))]
-    whole = captures(arcs, rank_header, with_block=True).join(fates, "record_id").drop("rank").select("*", *first).drop("first")
+    whole = captures(arcs, rank_header, with_block=True).where("error is null").join(fates, "record_id").drop("rank", "error").select("*", *first).drop("first")
     text = whole.mapInArrow(write, "value binary").select(F.col("value").cast("string"))
     text.write.options(lineSep="\r\n\r\n", compression="gzip").text(warc_path)
+    return found.where("error is not null").select(F.col("url").alias("place"), F.col("payload_bytes").alias("bytes"), "error")
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -230,4 +252,8 @@ def capture_rows(records: DataFrame, number: Column) -> DataFrame:
         "warc-captures",
     )
     responses = light.where("record_type != 'revisit'").select(F.col("record_id").alias("refers_to_id"), F.col("number").alias("refers_to"))
-    return light.join(responses, "refers_to_id", "left").select("number", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    columns = ("number", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    # Only revisits are joined; the missing references of all others would meet in one task.
+    revisits = light.where("record_type = 'revisit'").join(responses, "refers_to_id", "left").select(*columns)
+    others = light.where("record_type != 'revisit'").withColumn("refers_to", F.lit(None).cast(light.schema["number"].dataType))
+    return revisits.unionByName(others.select(*columns))

@@ -165,16 +165,16 @@ def place(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.select(*pieces.columns, "_number").mapInArrow(look_up, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Pack all documents into few sequences of at most ``capacity`` ids.
 
     Returns a row per piece: ``doc_id``, ``piece``, ``start`` (ids of the
-    document before it), ``length``, ``ids_crc32``, ``sequence_id`` and
-    ``offset``. A null or empty text is a piece with only the end id. Repeated
+    document before it), ``length``, ``ids_crc32``, with ``with_ids`` the
+    ``ids`` themselves, ``sequence_id`` and ``offset``. A null or empty text is a piece with only the end id. Repeated
     documents are packed as often as they occur; further columns are ignored;
     an empty table gives no rows.
     """
-    return place(stage(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces"), capacity)
+    return place(stage(token_pieces(docs, tokenizer, capacity, end_id, with_ids), "token-pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

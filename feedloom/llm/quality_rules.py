@@ -29,6 +29,8 @@ SHARE = 0.75
 CONSISTENCY = 1.41
 # Documents beyond this squared distance go: for five normal variables, one in 10,000.
 FAR = 25.7
+# So many documents' worth of its language's estimates are mixed into those of each source.
+PRIOR = 200
 
 
 def lagged(values: Column, lag: int, length: Column) -> Column:
@@ -93,6 +95,7 @@ def features(row: DataFrame) -> DataFrame:
 
 
 PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
+MOMENTS = [f"m{i}" for i in range(len(FEATURES))] + [f"c{i}{j}" for i, j in PAIRS]
 
 
 def whitening(moments: DataFrame) -> DataFrame:
@@ -119,8 +122,9 @@ def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, sum((s * s for s in steps), F.lit(0.0)).alias("distance"))
 
 
-def group_estimates(rows: DataFrame, steps: int = 3) -> DataFrame:
-    """MCD estimates per ``group`` of a stored table with the feature columns."""
+def group_moments(rows: DataFrame, steps: int = 3) -> DataFrame:
+    """MCD means ``m0``... and covariances ``c00``... per ``group`` of a stored table with the feature columns, and its size ``many``."""
+    sizes = rows.groupBy(F.col("group").alias("of")).agg(F.count("*").alias("many"))
     quartiles = rows.groupBy(F.col("group").alias("of")).agg(*(F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in FEATURES))
     spread = [F.greatest((F.col(f)[2] - F.col(f)[0]) / 1.349, F.lit(floor)) for f, floor in zip(FEATURES, FLOORS, strict=True)]
     start = quartiles.select(
@@ -139,18 +143,36 @@ def group_estimates(rows: DataFrame, steps: int = 3) -> DataFrame:
         widened = sums.withColumns({
             f"c{i}{j}": F.col(f"s{i}{j}") * CONSISTENCY + (FLOORS[i] ** 2 if i == j else 0.0) for i, j in PAIRS
         })
-        estimates = stage(whitening(widened), "outlier-estimates")
-    return estimates
+        moments = stage(widened.select("of", *MOMENTS), "outlier-moments")
+        estimates = whitening(moments)
+    return moments.join(sizes, "of")
 
 
-def judge_quality(docs: DataFrame, least_group: int = 200) -> DataFrame:
+def blended(own: DataFrame, wider: DataFrame) -> DataFrame:
+    """Moments of each group of ``own`` (with its ``wider`` group) mixed with those of the wider one.
+
+    A group of n documents counts n times, its wider group ``PRIOR`` times, so
+    a group gains weight steadily as it grows. The covariance is that of the
+    mixture, which includes how far the two means are apart.
+    """
+    around = wider.select(F.col("of").alias("wider"), *(F.col(c).alias(f"w_{c}") for c in MOMENTS))
+    share = F.col("many") / (F.col("many") + PRIOR)
+    means = {f"m{i}": share * F.col(f"m{i}") + (1 - share) * F.col(f"w_m{i}") for i in range(len(FEATURES))}
+    gaps = [F.col(f"m{i}") - F.col(f"w_m{i}") for i in range(len(FEATURES))]
+    spreads = {
+        f"c{i}{j}": share * F.col(f"c{i}{j}") + (1 - share) * F.col(f"w_c{i}{j}") + share * (1 - share) * gaps[i] * gaps[j] for i, j in PAIRS
+    }
+    return own.join(around, "wider").select("of", *(c.alias(name) for name, c in (means | spreads).items()))
+
+
+def judge_quality(docs: DataFrame) -> DataFrame:
     """A row per document with its statistics, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated
     eight-word windows. Other documents are kept unless they are outliers of
-    their language and source; a source with fewer than ``least_group`` such
-    documents of a language is judged with that language's other small ones.
-    A missing language or source is a value like any other.
+    their language and source, whose estimates lean on those of the whole
+    language as far as a source has few documents. A missing language or
+    source is a value like any other.
     """
     counted = text_statistics(docs, "lang", "source")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -159,13 +181,13 @@ def judge_quality(docs: DataFrame, least_group: int = 200) -> DataFrame:
     def label(*columns: str) -> Column:
         return F.to_json(F.struct(*columns))  # leaves out nulls, so that they have a label too
 
-    labelled = table.withColumn("own", label("lang", "source"))
-    sizes = labelled.where("not base_failed").groupBy(F.col("own").alias("of")).agg(F.count("*").alias("many"))
-    small = F.coalesce(F.col("many"), F.lit(0)) < least_group
-    grouped = join_groups(labelled, sizes, "own").withColumn("group", F.when(small, label("lang")).otherwise(F.col("own")))
-    estimates = group_estimates(grouped.where("not base_failed").select("group", *FEATURES))
+    judged = table.where("not base_failed")
+    languages = group_moments(judged.select(label("lang").alias("group"), *FEATURES))
+    sources = group_moments(judged.select(label("lang", "source").alias("group"), *FEATURES))
+    sources = sources.withColumn("wider", F.to_json(F.struct(F.get_json_object("of", "$.lang").alias("lang"))))
+    estimates = stage(whitening(blended(sources, languages)), "outlier-estimates")
     far = F.coalesce(F.col("distance") > FAR, F.lit(False))
-    return with_distance(grouped.drop("own", "many"), estimates).select(
+    return with_distance(table.withColumn("group", label("lang", "source")), estimates).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & ~far).alias("kept"), "distance"
     )
 

@@ -4,8 +4,11 @@ Beside three fixed patterns, long tokens go through a battery of randomness
 tests for the encoding their characters suggest: chi-squared uniformity over
 the alphabet, runs above and below its middle, and serial correlation. A token
 is reported when the battery finds nothing against randomness and harmless
-writing is ruled out as its source: words, identifiers, paths and numbers. The
-latter is judged by how much less likely such writing yields the token than
+writing is ruled out as its source: words, identifiers, paths and numbers.
+Among a document's tokens of like length, which the tests can judge about
+equally well, the Benjamini-Hochberg rule decides which p-values of the battery
+speak against randomness, so that few random strings are dismissed by chance
+however many tokens there are. The second filter is judged by how much less likely such writing yields the token than
 random characters of its encoding do, so hexadecimal and decimal strings are
 judged as such. Over a document's tokens of like encoding the rate of false
 discoveries is held down by the Benjamini-Hochberg rule; numbers and keys are
@@ -152,8 +155,22 @@ def writing(token: str) -> float:
     return 2.0 ** min(0.0, len(token) * math.log2(len(encoding(token))) - writing_bits(token))
 
 
-def random_tokens(tokens: list[tuple[int, int, str]], false_rate: float, least: float) -> list[tuple[int, int]]:
+def regular_tokens(tokens: list[tuple[int, int, str]], dismissed_rate: float) -> set[int]:
+    """Starts of the tokens that the battery dismisses; at most ``dismissed_rate`` of them are expected to be random."""
+    lengths = defaultdict(list)
+    for start, _, token in tokens:
+        lengths[len(token).bit_length()].append((randomness(token), start))
+    found = set()
+    for judged in lengths.values():
+        judged.sort()
+        failing = max((i for i, (p, _) in enumerate(judged, 1) if p <= dismissed_rate * i / len(judged)), default=0)
+        found.update(start for _, start in judged[:failing])
+    return found
+
+
+def random_tokens(tokens: list[tuple[int, int, str]], false_rate: float) -> list[tuple[int, int]]:
     """Spans of the tokens that are random strings, with at most ``false_rate`` false ones expected among those of an encoding."""
+    regular = regular_tokens(tokens, false_rate)
     encodings = defaultdict(list)
     for start, end, token in tokens:
         encodings[len(encoding(token))].append((writing(token), start, end, token))
@@ -161,11 +178,24 @@ def random_tokens(tokens: list[tuple[int, int, str]], false_rate: float, least:
     for judged in encodings.values():
         judged.sort()
         passing = max((i for i, (p, *_) in enumerate(judged, 1) if p <= false_rate * i / len(judged)), default=0)
-        found += [(start, end) for _, start, end, token in judged[:passing] if randomness(token) >= least]
+        found += [(start, end) for _, start, end, _ in judged[:passing] if start not in regular]
     return found
 
 
-def find_secrets(text: str, false_rate: float = 0.01, least: float = 0.001) -> list[tuple[int, int, int]]:
+def apart(tokens: list[tuple[int, int, str]], spans: list[tuple[int, int, int]]) -> list[tuple[int, int, str]]:
+    """The tokens that touch none of the spans; tokens are in order."""
+    free, spans, i = [], sorted(spans), 0
+    reach = 0  # the furthest end of all spans that start before the token's end
+    for start, end, token in tokens:
+        while i < len(spans) and spans[i][0] < end:
+            reach = max(reach, spans[i][2])
+            i += 1
+        if reach <= start:
+            free.append((start, end, token))
+    return free
+
+
+def find_secrets(text: str, false_rate: float = 0.01) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret in ``text``, in order; positions are code points."""
     found = []
     lowered = text.lower()
@@ -175,8 +205,7 @@ def find_secrets(text: str, false_rate: float = 0.01, least: float = 0.001) -> l
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     tokens = [(m.start(), m.end(), m[0]) for m in TOKEN.finditer(text)]
     if tokens:
-        free = [t for t in tokens if not any(a < t[1] and t[0] < b for a, _, b in found)] if found else tokens
-        found += [(start, 3, end) for start, end in random_tokens(free, false_rate, least)]
+        found += [(start, 3, end) for start, end in random_tokens(apart(tokens, found), false_rate)]
     return sorted(found)
 
 

@@ -1,7 +1,8 @@
 import gzip
 import os
+import time
 
-from feedloom.llm.archives import VERSION_LINES, arc_records, convert_archives, read_warc, sha1_base32
+from feedloom.llm.archives import VERSION_LINES, convert_archives, read_warc, sha1_base32, unpacked
 
 
 def arc(version, records):
@@ -36,11 +37,22 @@ def test_both_versions_become_equal_warc_records(spark, scratch_dir):
     assert found["http://b/"].payload == b"" and found["http://b/"].date == "2004-01-02T03:04:05Z"
 
 
-def test_cut_record_is_an_error():
-    content = b"".join(arc("1", [("http://a/", b"body")]))[:-3]
-    try:
-        list(arc_records(content))
-    except ValueError as error:
-        assert "declares 4 bytes" in str(error)
-    else:
-        raise AssertionError("a cut record was accepted")
+def test_unreadable_records_are_named_and_the_others_converted(spark, scratch_dir):
+    # Archives made up for the test: a header line with a space too many, and a record that is cut off.
+    os.mkdir(f"{scratch_dir}/arc")
+    good, second, cut = http(1, b"one"), http(2, b"two"), http(3, b"three")
+    content = b"".join(arc("1", [("http://a/", good), ("http://b/ b", b"odd line"), ("http://c/", second), ("http://d/", cut)]))[:-4]
+    with open(f"{scratch_dir}/arc/one.arc", "wb") as file:
+        file.write(content)
+    unread = convert_archives(spark, f"{scratch_dir}/arc", f"{scratch_dir}/warc").collect()
+    assert sorted(r.url for r in read_warc(spark, f"{scratch_dir}/warc").collect()) == ["http://a/", "http://c/"]
+    assert sorted(r.error.split()[0] for r in unread) == ["declares", "the"]
+    assert all(r.place.startswith("one.arc#") for r in unread)
+
+
+def test_unpacking_many_members_takes_linear_time():
+    # 40,000 members took over two minutes when each one copied the rest of the file.
+    member = gzip.compress(b"x" * 3000 + os.urandom(2000))
+    start = time.process_time()
+    assert len(unpacked(member * 40_000)) == 5000 * 40_000
+    assert time.process_time() - start < 30
