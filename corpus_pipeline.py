@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048."""
-    return pack_documents(docs, default_tokenizer("word_bpe_49k.json"))
+    """Place every document's token ids in sequences of 2,048."""
+    return pack_documents(docs, default_tokenizer("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
