@@ -9,7 +9,14 @@ from feedloom.functions._cols import as_col
 
 # E-mail address: local part of ASCII letters, digits or . _ % + -, an '@',
 # then two or more dot-separated labels, the last of two or more letters.
-EMAIL_PATTERN = r"(?i)[a-z0-9._%+-]+@([a-z0-9-]+\.)+[a-z]{2,}"
+# A match starts where a run of local characters starts or the last match
+# ended, and nothing read is given back: labels up to one that two letters
+# follow are taken for good. So the time grows with the length of a body, and
+# a host of any number of labels needs no deeper stack.
+EMAIL_PATTERN = (
+    r"(?i)(?:\G|(?<![a-z0-9._%+-]))[a-z0-9._%+-]++@"
+    r"(?:(?:[a-z0-9-]++\.(?![a-z]{2}))*+[a-z0-9-]++\.(?=[a-z]{2}))++[a-z]{2,}"
+)
 # Phone number: '+' then 7 to 15 digits, each digit after the first
 # optionally preceded by one '-' or space.
 PHONE_PATTERN = r"\+[0-9]([- ]?[0-9]){6,14}"

@@ -1,9 +1,7 @@
 """Upserting records into a stored current-state table.
 
-A stored table is a folder of versions, ``v=<number>``. Each merge writes only
-the rows it brings, one per key, and every ``COMPACT_EVERY``-th one writes the
-whole table instead. So a merge costs what its updates cost, and a reader
-combines the last whole table with the few versions after it.
+The table is partitioned by a hash of its key. A merge reads and replaces only
+the partitions that its updates fall into.
 """
 
 from __future__ import annotations
@@ -12,8 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-COMPACT_EVERY = 16
+from feedloom.operators.replace import read_stored, replace_partitions
+
+PART = "key_part"
 
 
 def newest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -44,32 +45,24 @@ def merge_current(stored: DataFrame | None, updates: DataFrame, key: str, order_
     return newest_per_key(both, key, order_by)
 
 
-def merge_version(updates: DataFrame, root: str, version: int, key: str, order_by: Sequence[str]) -> None:
-    """Merge ``updates`` into the table stored in ``root`` as its version ``version``, counted from 0.
+def merge_stored(updates: DataFrame, path: str, key: str, order_by: Sequence[str], parts: int = 8) -> None:
+    """Merge ``updates`` into the table at ``path``, which has ``parts`` partitions (the same number at every merge).
 
-    A failed or repeated merge rewrites only its own version, from the same
-    earlier ones, so it can be run again at any time.
+    Repeating a merge, or merging older updates again, changes nothing. Read
+    the table with :func:`read_merged`. More ``parts`` suit larger tables:
+    a merge with few updates then leaves more of the table alone.
     """
-    earlier = _versions_to_read(root, version - 1)
-    whole = (version + 1) % COMPACT_EVERY == 0
-    stored = updates.sparkSession.read.parquet(*earlier) if whole else None
-    merge_current(stored, updates, key, order_by).write.mode("overwrite").parquet(_version_path(root, version))
-
-
-def read_merged(spark: SparkSession, root: str, key: str, order_by: Sequence[str]) -> DataFrame:
-    """The table stored in ``root`` after its newest version."""
-    # Versions without rows change nothing, so it does no harm that this skips them.
-    newest = spark.read.parquet(root).agg(F.max("v")).first()[0]
-    if newest is None:
-        return spark.read.parquet(root).drop("v")
-    return merge_current(None, spark.read.parquet(*_versions_to_read(root, newest)), key, order_by)
-
-
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
-
-
-def _versions_to_read(root: str, newest: int) -> list[str]:
-    """The last whole table up to version ``newest``, and the versions after it."""
-    whole = (newest + 1) // COMPACT_EVERY * COMPACT_EVERY - 1
-    return [_version_path(root, v) for v in range(max(whole, 0), newest + 1)]
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    newest = newest_per_key(updates, key, order_by).withColumn(PART, part).persist()
+    try:
+        touched = [r[PART] for r in newest.select(PART).distinct().collect()]
+        if touched:
+            stored = read_stored(updates.sparkSession, path, newest.schema).where(F.col(PART).isin(touched))
+            replace_partitions(merge_current(stored, newest, key, order_by), path, PART)
+    finally:
+        newest.unpersist()
+
+
+def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that :func:`merge_stored` keeps at ``path``; without rows if nothing has been merged yet."""
+    return read_stored(spark, path, schema).select(*schema.names)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,15 +22,26 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, by: str) -> None:
-    """Replace the partitions of the table at ``path`` whose value of ``by`` occurs in ``rows``; others stay.
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as stored in a folder of their own, for writing them over the files they were read from.
 
-    ``rows`` may come from the table itself: they are written to a folder of
-    their own before any partition is replaced. A run that is repeated with
-    the same rows leaves the same table.
+    The folder is emptied afterwards, so no second copy of the rows stays
+    behind. If the program stops or fails before that, the folder still holds
+    all of them.
     """
     spark = rows.sparkSession
-    staged = fresh_dir(spark, "new-partitions")
-    rows.write.parquet(staged)
-    ready = spark.read.schema(rows.schema).parquet(staged)
-    ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    folder = fresh_dir(spark, "staged")
+    rows.write.parquet(folder)
+    yield spark.read.schema(rows.schema).parquet(folder)
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(folder)
+
+
+def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Replace the partitions of the table at ``path`` whose values of ``by`` occur in ``rows``; others stay.
+
+    ``rows`` may be read from the table itself: Spark moves the new partitions
+    into place only when all of them are written. A run that is repeated with
+    the same rows leaves the same table.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)

@@ -110,7 +110,7 @@ def add_activity(messages: DataFrame, summaries: str) -> None:
     stored = read_stored(messages.sparkSession, summaries, SUMMARY).withColumn("is_new", F.lit(False))
     both = stored.unionByName(new.withColumn("is_new", F.lit(True)))
     merged = both.groupBy("day").agg(F.hll_union_agg("users").alias("users"), F.bool_or("is_new").alias("touched"))
-    replace_partitions(merged.where("touched").select("users", "day"), summaries, by="day")
+    replace_partitions(merged.where("touched").select("users", "day"), summaries, "day")
 
 
 def active_users(summaries: DataFrame, periods: tuple[int, ...] = (1, 7, 28)) -> DataFrame:

@@ -3,44 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from feedloom.functions.times import utc_date
-from feedloom.operators.merge import merge_current, merge_version, read_merged
+from feedloom.operators.merge import merge_stored, read_merged
 from feedloom.plans._sql import feed_time_sql
 from feedloom.plans.users import user_table
 from feedloom.session import fresh_dir
+from feedloom.sources.feeds import land_days, landed_day
+from feedloom.sources.schemas import USER_RECORD
 from feedloom.sources.tables import user_records
 
 KEY = "userId"
 ORDER = ("updatedAt", "fetched_at")
 
 
-def merge_users(updates: DataFrame, table_root: str, version: int) -> None:
-    """Merge user records into the current-user table in ``table_root`` as version ``version``."""
-    merge_version(user_table(updates), table_root, version, KEY, ORDER)
+def merge_users(updates: DataFrame, table: str) -> None:
+    """Merge user records into the current-user table stored at ``table``."""
+    merge_stored(user_table(updates), table, KEY, ORDER)
 
 
-def read_current_users(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current-user table: one row per user."""
-    return read_merged(spark, table_root, KEY, ORDER)
+def read_current_users(spark: SparkSession, table: str) -> DataFrame:
+    """The current-user table: one row per user; without rows if none has been merged yet."""
+    delivered = StructType([*USER_RECORD.fields, StructField("fetched_at", TimestampType())])
+    return read_merged(spark, table, user_table(spark.createDataFrame([], delivered)).schema)
 
 
 def merge_by_fetch_day(records: DataFrame, work_root: str) -> DataFrame:
-    """Merge each UTC fetch day's records into the stored table, in day order; return the final table.
-
-    The feed is first landed partitioned by fetch day (one job), as daily
-    fetches land; each merge then reads only its day's folder. The list of
-    fetch days is read to the driver: one value per day, a bounded list.
-    """
-    spark = records.sparkSession
-    landing, table_root = f"{work_root}/by_fetch_day", f"{work_root}/table"
-    records.withColumn("fetch_day", utc_date("fetched_at")).write.partitionBy("fetch_day").parquet(landing)
-    landed = spark.read.schema("fetch_day date").parquet(landing)
-    days = [r.fetch_day for r in landed.distinct().orderBy("fetch_day").collect()]
-    for version, day in enumerate(days):
-        updates = spark.read.schema(records.schema).parquet(f"{landing}/fetch_day={day.isoformat()}")
-        merge_users(updates, table_root, version)
-    return read_current_users(spark, table_root) if days else merge_current(None, user_table(records), KEY, ORDER)
+    """Merge each UTC fetch day's records into the stored table, in day order; return the final table."""
+    landing, table = f"{work_root}/by_fetch_day", f"{work_root}/table"
+    for day in land_days(records, landing):
+        merge_users(landed_day(records, landing, day), table)
+    return read_current_users(records.sparkSession, table)
 
 
 def user_current_merge(spark: SparkSession, folder: str) -> DataFrame:

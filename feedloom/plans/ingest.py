@@ -191,6 +191,18 @@ def dataset_counts(spark: SparkSession, paths: dict[str, tuple[str, str]]) -> Da
     return out
 
 
+def write_reports(curated: dict[str, DataFrame], out_root: str) -> None:
+    """Write the analytics and the quality report over the curated tables, as read back from storage."""
+    from feedloom.plans.reports import build_analytics_report, build_dq_report
+    from feedloom.operators.positional import POS
+    from feedloom.sinks.writers import write_report
+
+    tables = {name: unstamped(table) for name, table in curated.items()}
+    user, attributes, subscriptions, msg = (tables[n] for n in ("user", "user_attributes", "user_subscription", "msg"))
+    write_report(build_analytics_report(msg, user, subscriptions), f"{out_root}/analytics_op/recent", order_by=POS)
+    write_report(build_dq_report(user, attributes, subscriptions, msg), f"{out_root}/dq_op/recent", order_by=POS)
+
+
 def run_daily(
     feeds: dict[str, FeedDelivery],
     keys: DataFrame,
@@ -204,10 +216,6 @@ def run_daily(
     :class:`FeedUnavailable` naming it, leaving every earlier output as it
     was. Returns the rows stored per dataset.
     """
-    from feedloom.plans.reports import build_analytics_report, build_dq_report
-    from feedloom.operators.positional import POS
-    from feedloom.sinks.writers import write_report
-
     for name in ("users", "messages"):
         feed = feeds[name]
         if not feed.healthy or feed.records is None:
@@ -219,21 +227,7 @@ def run_daily(
     curated = ingest_users(feeds["users"].records, out_root, run_date)
     msg = ingest_messages(feeds["messages"].records, out_root, run_date)
 
-    write_report(
-        build_analytics_report(unstamped(msg), unstamped(curated["user"]), unstamped(curated["user_subscription"])),
-        f"{out_root}/analytics_op/recent",
-        order_by=POS,
-    )
-    write_report(
-        build_dq_report(
-            unstamped(curated["user"]),
-            unstamped(curated["user_attributes"]),
-            unstamped(curated["user_subscription"]),
-            unstamped(msg),
-        ),
-        f"{out_root}/dq_op/recent",
-        order_by=POS,
-    )
+    write_reports({**curated, "msg": msg}, out_root)
 
     publish(
         encrypt_columns(unstamped(curated["user"]), PERSONAL_USER_COLUMNS, pii_key),

@@ -6,9 +6,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedloom.functions.times import feed_time, utc_date
-from feedloom.operators.merge import merge_version, read_merged
+from feedloom.operators.merge import merge_stored, read_merged
 from feedloom.plans.messages import message_table
 
 
@@ -89,23 +90,22 @@ def count_by_sender(stream: DataFrame, table_root: str, checkpoint: str, trigger
     """Running message counts per sender, repeats included; null senders form one row.
 
     The aggregation state lives in the checkpoint. Each micro-batch merges
-    the counts it changed into the table in ``table_root`` as a version of
-    its own; counts only grow, so the greatest is the latest. A replayed
-    batch rewrites its own version. Read the table with
-    :func:`read_sender_counts`.
+    the counts it changed into the table in ``table_root``; counts only grow,
+    so the greatest is the latest, and a replayed batch changes nothing. Read
+    the table with :func:`read_sender_counts`.
     """
     counts = stream.groupBy("senderId").agg(F.count(F.lit(1)).alias("messages"))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: merge_version(batch, table_root, batch_id, "senderId", ["messages"]))
+        .foreachBatch(lambda batch, _: merge_stored(batch, table_root, "senderId", ["messages"]))
     )
     return _start(writer, trigger_once)
 
 
 def read_sender_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest running count of every sender."""
-    return read_merged(spark, table_root, "senderId", ["messages"])
+    return read_merged(spark, table_root, StructType().add("senderId", "string").add("messages", "long"))
 
 
 def daily_counts(

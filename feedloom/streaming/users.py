@@ -11,14 +11,12 @@ from feedloom.plans.current import merge_users
 def current_users_stream(stream: DataFrame, table_root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Upsert each micro-batch into the stored current-user table.
 
-    Batch ``n`` becomes version ``n`` of the table (greatest ``updatedAt``,
-    then ``fetched_at``, wins; a null ``updatedAt`` never inserts or
-    replaces). A replayed batch rewrites its own version from the same
-    inputs, so restarts neither lose nor double anything. A table belongs to
-    one checkpoint, which numbers its versions. Read it with
-    :func:`feedloom.plans.current.read_current_users`.
+    The version greatest in ``updatedAt``, then ``fetched_at``, wins; a null
+    ``updatedAt`` never inserts or replaces. Merging a replayed batch again
+    changes nothing, so restarts neither lose nor double anything. Read the
+    table with :func:`feedloom.plans.current.read_current_users`.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: merge_users(batch, table_root, batch_id)
+        lambda batch, _: merge_users(batch, table_root)
     )
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()

@@ -1,10 +1,9 @@
 """Upserting into the current-user table: stale and late versions never win."""
 
 import datetime as dt
+import pathlib
 
-import pytest
-
-from feedloom.operators.merge import merge_current, merge_version, read_merged
+from feedloom.operators.merge import merge_current, merge_stored, read_merged
 
 UTC = dt.timezone.utc
 T = [dt.datetime(2024, 1, d, tzinfo=UTC) for d in range(1, 6)]
@@ -30,20 +29,30 @@ def test_merge_keeps_newest_and_ignores_unknown_update_times(spark):
     assert {r.userId: r.city for r in again.collect()} == got
 
 
-@pytest.mark.parametrize("merges", [3, 16, 18])
-def test_stored_versions_add_up_to_one_merge(spark, scratch_dir, merges):
-    order = ["updatedAt", "fetched_at"]
+def test_stored_merges_add_up_to_one_merge(spark, scratch_dir):
+    order, merges = ["updatedAt", "fetched_at"], 6
     start = dt.datetime(2024, 1, 1, tzinfo=UTC)
     rows = [  # user 0 is in each merge, and every third merge brings an older version
         (str(user), start + dt.timedelta(days=m - 5 * (m % 3 == 2)), start + dt.timedelta(days=m), f"merge {m}")
         for m in range(merges) for user in (0, m)
     ]
     feed = spark.createDataFrame(rows, "userId string, updatedAt timestamp, fetched_at timestamp, city string").coalesce(1).cache()
-    for m in range(merges):
-        merge_version(feed.where(feed.city == f"merge {m}"), scratch_dir, m, "userId", order)
+    assert read_merged(spark, f"{scratch_dir}/table", feed.schema).count() == 0
     want = sorted(merge_current(None, feed, "userId", order).collect())
-    assert sorted(read_merged(spark, scratch_dir, "userId", order).collect()) == want
-    # The last merge done again, in its place and as a further one, changes nothing.
-    for again in (merges - 1, merges):
-        merge_version(feed.where(feed.city == f"merge {merges - 1}"), scratch_dir, again, "userId", order)
-        assert sorted(read_merged(spark, scratch_dir, "userId", order).collect()) == want
+    for m in [*range(merges), merges - 1, 2]:  # the last two are repeated merges
+        merge_stored(feed.where(feed.city == f"merge {m}"), f"{scratch_dir}/table", "userId", order)
+    assert sorted(read_merged(spark, f"{scratch_dir}/table", feed.schema).collect()) == want
+
+
+def test_a_merge_replaces_only_the_partitions_of_its_keys(spark, scratch_dir):
+    def files():
+        return {str(f) for f in pathlib.Path(scratch_dir).rglob("*.parquet")}
+
+    schema = "k string, n long"
+    merge_stored(spark.createDataFrame([(str(i), 1) for i in range(100)], schema), scratch_dir, "k", ["n"])
+    before = files()
+    merge_stored(spark.createDataFrame([("7", 2)], schema), scratch_dir, "k", ["n"])
+    assert len({f.split("/")[-2] for f in files() - before}) == len({f.split("/")[-2] for f in before - files()}) == 1
+    merge_stored(spark.createDataFrame([(None, None)], schema), scratch_dir, "k", ["n"])  # never inserted
+    table = read_merged(spark, scratch_dir, spark.createDataFrame([], schema).schema)
+    assert {r.k: r.n for r in table.collect()} == {str(i): 1 + (i == 7) for i in range(100)}

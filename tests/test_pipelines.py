@@ -114,6 +114,14 @@ def test_redaction_masks_and_counts(spark):
     assert [r.message for r in again.collect()] == [r.message for r in once.collect()]
 
 
+def test_long_bodies_do_not_stop_the_search_for_addresses(spark):
+    # Made-up bodies: a host of 20,000 labels, a long run of letters, and the same without an address.
+    bodies = ["a@" + "b1." * 20_000 + "org!", "x" * 200_000 + " a@b.org", "a@" + "b." * 20_000 + "1", "a@b.1.c.de.5"]
+    found = protected.redact_messages(spark.createDataFrame([(b,) for b in bodies], "message string")).collect()
+    assert [r.emails for r in found] == [1, 1, 0, 1]
+    assert [found[0].message, found[1].message[-8:], found[3].message] == ["[email]!", " [email]", "[email].5"]
+
+
 def test_keys_are_hidden_from_plans(spark, sf001):
     from feedloom.functions.fernet import fernet_encrypt
     from feedloom.plans.keys import active_key
