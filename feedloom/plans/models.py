@@ -114,19 +114,23 @@ def sender_features(messages: DataFrame) -> DataFrame:
     return per_day.join(reach, "senderId")
 
 
-def sender_behaviour_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Cluster senders by activity, reach and length profiles (k-means on log-scaled features).
+def sender_behaviour_clusters(spark: SparkSession, folder: str, k: int = 3, starts: int = 8) -> DataFrame:
+    """Cluster senders by activity, reach and length profiles (k-means on scaled features).
 
-    Clusters are numbered by increasing mean messages per sender, so the
-    last cluster holds the broadcast-like senders.
+    Logarithms tell ordinary from bulk senders. A broadcast account differs
+    from bulk senders by its plain volume and reach, so these count too.
+    Clusters are numbered by increasing mean messages per sender, so the last
+    cluster holds the broadcast accounts.
     """
     ensure_checkpoint_dir(spark)
     feats = sender_features(distinct_messages(message_records(spark, folder))).checkpoint()
     cols = ["active_days", "per_day", "busiest_day", "messages", "reach", "mean_length"]
     logged = feats.select("senderId", *cols, *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in cols])
-    assembled = VectorAssembler(inputCols=[f"log_{c}" for c in cols], outputCol="raw").transform(logged)
+    assembled = VectorAssembler(inputCols=[*[f"log_{c}" for c in cols], "messages", "reach"], outputCol="raw").transform(logged)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembled).transform(assembled)
-    model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="raw_cluster").fit(scaled)
+    # One start can end in a poor split that leaves the few broadcast accounts among the bulk senders; the best of several counts.
+    tries = [KMeans(k=k, seed=SEED + n, featuresCol="features", predictionCol="raw_cluster").fit(scaled) for n in range(starts)]
+    model = min(tries, key=lambda tried: tried.summary.trainingCost)
     clustered = model.transform(scaled)
     order = clustered.groupBy("raw_cluster").agg(F.avg("messages").alias("m"))
     ranked = order.select("raw_cluster", F.row_number().over(Window.orderBy("m")).alias("cluster"))

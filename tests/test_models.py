@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from feedloom.plans import models
 from feedloom.plans.users import latest_user_versions
+from tests.compare import duck
 
 
 def test_churn_scores_cover_every_current_user(spark, sf001):
@@ -14,7 +15,10 @@ def test_churn_scores_cover_every_current_user(spark, sf001):
     assert bad.count() == 0
 
 
-def test_clusters_are_numbered_by_volume(spark, sf001):
-    clusters = models.sender_behaviour_clusters(spark, sf001)
-    means = [r.m for r in clusters.groupBy("cluster").agg(F.avg("messages").alias("m")).orderBy("cluster").collect()]
-    assert means == sorted(means) and len(means) == 3
+def test_the_broadcast_account_is_a_cluster_of_its_own(spark, sf001):
+    clusters = models.sender_behaviour_clusters(spark, sf001).collect()
+    busiest = duck(sf001).execute(
+        "SELECT senderId FROM message_records WHERE senderId IS NOT NULL GROUP BY senderId ORDER BY count(DISTINCT id) DESC LIMIT 1"
+    ).fetchone()[0]
+    assert {r.cluster for r in clusters} == {0, 1, 2}
+    assert [r.senderId for r in clusters if r.cluster == 2] == [busiest]
