@@ -1,8 +1,8 @@
 """Graph algorithms over edge DataFrames, as iterated joins and aggregates.
 
-Iterative algorithms cut their lineage every round with ``checkpoint()``
-(reliable, under ``spark.checkpoint.dir``), so a lost executor recomputes
-at most one round and plans stay small. The driver only reads one or two
+Iterative algorithms cut their lineage every round with ``checkpoint()`` or
+a written table (both under ``spark.checkpoint.dir``), so a lost executor
+recomputes at most one round and plans stay small. The driver only reads one or two
 numbers per round to decide convergence.
 """
 
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.session import ensure_checkpoint_dir
+from feedloom.operators.frequent import label_rows
+from feedloom.session import ensure_checkpoint_dir, stage
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -32,20 +33,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     each round whatever the shape of the graph, so long paths take as few
     rounds as stars, and the tables shrink as fast. At least one vertex of
     each component goes, so the loop ends by itself. A vertex without edges
-    keeps its own id.
+    keeps its own id. A vertex or a component with much of the graph is spread
+    over many tasks.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = undirected(edges).checkpoint()
+    links = stage(undirected(edges), "links")
     merges: list[DataFrame] = []
-    while not links.isEmpty():
+    while total := links.count():
         order = len(merges)
-        nearest = links.groupBy("src").agg(F.min_by("dst", F.xxhash64("dst", F.lit(order))).alias("dst"))
+        nearest = links.groupBy("src").agg(F.min_by("dst", F.xxhash64("dst", F.lit(order))).alias("dst"), F.count("*").alias("many"))
         first = F.xxhash64("dst", F.lit(order)) < F.xxhash64("src", F.lit(order))
-        merge = nearest.select(F.col("src").alias("v"), F.when(first, F.col("dst")).otherwise(F.col("src")).alias("into"))
-        merges.append(merge.checkpoint())
-        for end in ("src", "dst"):
-            links = links.join(merges[-1].withColumnRenamed("v", end), end).drop(end).withColumnRenamed("into", end)
-        links = links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+        into = F.when(first, F.col("dst")).otherwise(F.col("src")).alias("into")
+        merge = stage(nearest.select(F.col("src").alias("v"), into, "many"), "merges")
+        merges.append(merge.drop("many"))
+        for end in ("src", "dst"):  # both ends have the same counts, since each link is there in both directions
+            links = label_rows(links, merge.withColumnRenamed("v", end), end, total).drop(end).withColumnRenamed("into", end)
+        links = stage(links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "links")
     if not merges:
         return vertices.select("v").distinct().withColumn("component", F.col("v"))
 
@@ -53,10 +55,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     final = merges.pop()
     while merges:
         onward = final.select(F.col("v").alias("into"), F.col("into").alias("end"))
-        final = merges.pop().join(onward, "into", "left").select("v", F.coalesce("end", "into").alias("into"))
-    final = final.checkpoint()
-    least = final.groupBy("into").agg(F.min("v").alias("component"))
-    labels = final.join(least, "into").select("v", "component")
+        merge = merges.pop()
+        ends = merge.groupBy("into").agg(F.count("*").alias("many")).join(onward, "into", "left")
+        ends = ends.select("into", "many", F.coalesce("end", "into").alias("end"))
+        final = stage(label_rows(merge, ends, "into", merge.count()).select("v", F.col("end").alias("into")), "merges")
+    least = final.groupBy("into").agg(F.min("v").alias("component"), F.count("*").alias("many"))
+    labels = label_rows(final, least, "into", final.count()).select("v", "component")
     return (
         vertices.select("v").distinct().join(labels, "v", "left").select("v", F.coalesce("component", "v").alias("component"))
     )

@@ -101,6 +101,14 @@ def test_a_long_path_is_one_component(spark):
     assert all(found[v] == v for v in range(2000) if v not in path)
 
 
+def test_a_star_is_one_component(spark):
+    from feedloom.operators.graph import connected_components
+
+    edges = spark.range(1, 3000).selectExpr("5000L AS src", "id AS dst")
+    found = connected_components(spark.createDataFrame([(5000,), (9,), (7000,), (None,)], "v long"), edges)
+    assert {tuple(r) for r in found.collect()} == {(5000, 1), (9, 1), (7000, 7000), (None, None)}
+
+
 @pytest.mark.parametrize("heavy_degree", [0, 3, 12, 1000])
 def test_suggestions_equal_brute_force_however_many_vertices_are_heavy(spark, heavy_degree):
     rng = random.Random(heavy_degree)
