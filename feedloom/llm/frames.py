@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.session import fresh_dir
+from feedloom.session import stage
 from feedloom.sources.tables import read_table
 
 # The six ASCII white-space characters; words are runs of anything else.
@@ -22,17 +22,6 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once under the shared work folder and return a DataFrame that reads it.
-
-    Later passes read the files, so a lost executor costs a re-read and not a
-    recomputation, and every pass sees the same rows.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """The columns an operator works on, ``doc_id``, ``text`` and ``more``; a null text counts as empty."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.frames import documents, id_and_text, slices, stage, with_row_key
+from feedloom.operators.frequent import label_rows
 from feedloom.operators.graph import connected_components
 
 SEED = 42
@@ -153,13 +154,16 @@ def near_duplicate_rows(docs: DataFrame, shingle: int = 3, radius: int = 2) -> D
 
     texts = id_and_text(with_row_key(docs), "__row.file", "__row.index")
     signed = stage(texts.mapInArrow(sign, "doc_id long, file long, index long, fingerprint long"), "fingerprints")
-    prints = stage(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    prints = stage(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")), "distinct-fingerprints")
     links = stage(fingerprint_links(prints, radius), "fingerprint-links")
     linked = links.select(F.explode(F.array("src", "dst")).alias("v"))
     groups = connected_components(linked, links).withColumnRenamed("v", "fingerprint")
     labelled = prints.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return signed.join(labelled.join(least, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+    labelled = stage(labelled, "fingerprint-components")
+    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("many"))
+    found = label_rows(labelled, least, "component", labelled.count())
+    found = found.select("fingerprint", "component", "component_id", F.col("rows").alias("many"))
+    return label_rows(signed, found, "fingerprint", signed.count())
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
