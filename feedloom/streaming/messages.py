@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,45 +36,30 @@ def dedup_messages(
 ) -> StreamingQuery:
     """Keep only the first delivery of each message id (earliest ``fetched_at``).
 
-    Each micro-batch reduces its rows to the earliest delivery per id (an
-    aggregate that combines map-side), then drops ids already emitted by
-    earlier batches and writes the rest under ``batch=<id>/fetch_day=<day>``.
-    The emitted table is the keyed state: it is durable, and a replayed
-    batch overwrites its own folder and ignores its own earlier output, so
-    a restart never emits an id twice. An id is remembered for good: the
-    anti join reads the id column of everything emitted, however long ago.
-    The result does not depend on how rows are split into batches, given the
-    feed arrives in ``fetched_at`` order. Read the table with
-    :func:`read_first_deliveries`.
+    Spark's state store keeps each id's first delivery, and the times of the
+    first and the last micro-batch that had it. A micro-batch yields the ids
+    that it had rows of; those whose two times are equal are new, and are
+    written under ``batch=<id>/fetch_day=<day>``. So a batch costs what it
+    holds, not what came before, and an id is remembered for good. A replayed
+    batch has the state and the time of its first try and overwrites its own
+    folder, so a restart never emits an id twice. The result does not depend
+    on how rows are split into batches, given the feed arrives in
+    ``fetched_at`` order. Read the table with :func:`read_first_deliveries`.
     """
-    spark = stream.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        from feedloom.plans.messages import distinct_messages
-
-        firsts = (
-            distinct_messages(batch)
-            .select(
-                F.col("id").alias("msgId"), "createdAt", "message", "senderId", "receiverId", "fetched_at",
-                utc_date("fetched_at").alias("fetch_day"),
-            )
-            .persist()
-        )
-        if firsts.isEmpty():
-            firsts.unpersist()
-            return
-        try:
-            emitted = spark.read.parquet(table_root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            fresh = firsts
-        else:
-            fresh = firsts.join(emitted.where(F.col("batch") < batch_id).select("msgId"), "msgId", "left_anti")
+    delivery = F.struct("fetched_at", "createdAt", "senderId", "receiverId", "message")
+    batch_time = F.col("batch_time")
+    firsts = (
+        stream.withColumn("batch_time", F.current_timestamp())  # one value for all rows of a micro-batch
+        .groupBy(F.col("id").alias("msgId"))
+        .agg(F.min(delivery).alias("first"), F.min(batch_time).alias("since"), F.max(batch_time).alias("latest"))
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("since") == F.col("latest")).select("msgId", "first.*")
+        fresh = fresh.withColumns({"createdAt": feed_time("createdAt"), "fetch_day": utc_date("fetched_at")})
         fresh.write.mode("overwrite").partitionBy("fetch_day").parquet(f"{table_root}/batch={batch_id}")
-        firsts.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger_once)
 
 
