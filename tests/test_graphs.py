@@ -125,3 +125,33 @@ def test_suggestions_equal_brute_force_however_many_vertices_are_heavy(spark, he
         expected |= {(v, i, other, -n) for i, (n, other) in enumerate(sorted(common)[:4], 1)}
     found = suggest_contacts(spark.createDataFrame(list(pairs), "src string, dst string"), top=4, heavy_degree=heavy_degree)
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_suggestions_move_less_data_than_a_row_for_each_shared_contact(spark):
+    """100 groups of 40 vertices with 20 middles each: 3.1 million paths of two edges, in 80,000 links."""
+    from pyspark.sql import functions as F
+
+    edges = spark.range(100 * 40 * 20).select(
+        (F.col("id") / 20).cast("long").alias("src"), (10_000 + (F.col("id") / 800).cast("long") * 20 + F.col("id") % 20).alias("dst")
+    )
+    found = suggest_contacts(edges, top=3)
+    best = {(r.position, r.other, r.common) for r in found.where("v = 45").collect()}
+    assert best == {(1, 40, 20), (2, 41, 20), (3, 42, 20)}
+    rows = [n.metrics().get("numOutputRows") for n in _executed(found)]
+    assert max(r.get().value() for r in rows if r.isDefined()) < 1_000_000
+
+
+def _executed(frame):
+    """The nodes of the plan that ran, those within finished stages included."""
+    frame.collect()
+    left = [frame._jdf.queryExecution().executedPlan()]
+    while left:
+        node = left.pop()
+        yield node
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            left.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            left.append(node.plan())
+        children = node.children()
+        left.extend(children.apply(i) for i in range(children.size()))
