@@ -141,6 +141,20 @@ def test_suggestions_move_less_data_than_a_row_for_each_shared_contact(spark):
     assert max(r.get().value() for r in rows if r.isDefined()) < 1_000_000
 
 
+def test_two_hop_reach_moves_less_data_than_a_row_for_each_path(spark):
+    """100 rings of 60 vertices, each linked to the next 30: 5.4 million paths of two edges, in 180,000 links."""
+    from pyspark.sql import functions as F
+
+    from feedloom.operators.graph import two_hop_reach
+
+    start, ahead = (F.col("id") / 30).cast("long"), F.col("id") % 30 + 1
+    ring = (start / 60).cast("long") * 60
+    found = two_hop_reach(spark.range(100 * 60 * 30).select(start.alias("src"), (ring + (start - ring + ahead) % 60).alias("dst")))
+    assert {(r.reach_1, r.reach_2) for r in found.collect()} == {(30, 59)}
+    rows = [n.metrics().get("numOutputRows") for n in _executed(found)]
+    assert max(r.get().value() for r in rows if r.isDefined()) < 1_000_000
+
+
 def _executed(frame):
     """The nodes of the plan that ran, those within finished stages included."""
     frame.collect()
