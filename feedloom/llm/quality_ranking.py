@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.frames import documents, id_and_text, slices, stage
+from feedloom.operators.positional import POS, with_position
 from feedloom.sources.tables import read_table
 
 THRESHOLD = 0.7
@@ -60,49 +61,83 @@ def feature_table(docs: DataFrame) -> DataFrame:
 @dataclass
 class Ranking:
     weights: np.ndarray
-    threshold: float
-
-    @classmethod
-    def learn(cls, features: np.ndarray, better: np.ndarray, pairs: int = 50_000, penalty: float = 1e-3, seed: int = 1) -> Ranking:
-        """Fit to documents labelled as better or not, by Newton's method on random preference pairs.
-
-        The threshold is the quantile of the strengths that has as many
-        labelled documents below it as are not better.
-        """
-        rng = np.random.default_rng(seed)
-        spread = features.std(axis=0)
-        scaled = features / np.where(spread > 0, spread, 1)
-        good, bad = np.flatnonzero(better), np.flatnonzero(~better)
-        apart = scaled[rng.choice(good, pairs)] - scaled[rng.choice(bad, pairs)]
-        weights = np.zeros(features.shape[1])
-        for _ in range(12):
-            chance = 1 / (1 + np.exp(-np.clip(apart @ weights, -30, 30)))
-            slope = apart.T @ (1 - chance) / pairs - penalty * weights
-            bend = (apart * (chance * (1 - chance))[:, None]).T @ apart / pairs + penalty * np.eye(len(weights))
-            weights += np.linalg.solve(bend, slope)
-        weights /= np.where(spread > 0, spread, 1)
-        return cls(weights, float(np.quantile(features @ weights, len(bad) / len(features))))
+    threshold: float = 0.0
+
+    def strength(self, features: Column) -> Column:
+        return sum((features[i] * float(w) for i, w in enumerate(self.weights)), F.lit(0.0))
 
     def score(self, features: Column) -> Column:
         """Strength as a number from 0 to 1 that is 0.7 at the threshold; 0 for texts without a word, which have no features."""
-        strength = sum((features[i] * float(w) for i, w in enumerate(self.weights)), F.lit(0.0))
         at_threshold = float(np.log(THRESHOLD / (1 - THRESHOLD)))
-        return F.when(features[0] > 0, 1 / (1 + F.exp(-(strength - self.threshold + at_threshold)))).otherwise(0.0)
+        return F.when(features[0] > 0, 1 / (1 + F.exp(-(self.strength(features) - self.threshold + at_threshold)))).otherwise(0.0)
+
+
+def preference_pairs(labelled: DataFrame, better: int, worse: int, at_least: int = 50_000) -> DataFrame:
+    """The difference ``apart`` of the features of a better and a worse document, for pairs in which every document occurs.
+
+    ``better`` and ``worse`` are the numbers of such documents. Those of the
+    larger side meet one of the smaller side each, or several if that gives
+    fewer than ``at_least`` pairs. Who meets whom follows a hash of the ids.
+    """
+    order = [F.xxhash64("doc_id"), "doc_id", "features"]
+    good, bad = (with_position(labelled.where(F.col("better") == side).select("doc_id", "features"), order) for side in (True, False))
+    many, few = (good, bad) if better >= worse else (bad, good)
+    partners = -(-at_least // max(better, worse))
+    turns = many.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(partners - 1))))
+    turns = turns.select(F.col("features").alias("own"), (F.pmod(F.col(POS) + F.col("turn"), F.lit(min(better, worse))) + 1).alias(POS))
+    sides = ("own", "features") if better >= worse else ("features", "own")
+    return turns.join(few, POS).select(F.zip_with(*sides, lambda a, b: a - b).alias("apart"))
+
+
+def fit_weights(pairs: DataFrame, spread: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """Least logistic loss over all ``pairs``, by Newton's method; each task sums up its own pairs."""
+    scale, size = np.where(spread > 0, spread, 1), len(spread)
+    weights = np.zeros(size)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + size + size * size)
+        for batch in batches:
+            apart = batch.column("apart").flatten().to_numpy().reshape(-1, size) / scale
+            chance = 1 / (1 + np.exp(-np.clip(apart @ weights, -30, 30)))
+            bend = (apart * (chance * (1 - chance))[:, None]).T @ apart
+            total += np.concatenate([[len(apart)], apart.T @ (1 - chance), bend.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], names=["sums"])
+
+    for _ in range(12):
+        total = np.sum([row.sums for row in pairs.mapInArrow(sums, "sums array<double>").collect()], axis=0)
+        slope, bend = total[1 : size + 1] / total[0], total[size + 1 :].reshape(size, size) / total[0]
+        change = np.linalg.solve(bend + penalty * np.eye(size), slope - penalty * weights)
+        weights = weights + change
+        if np.abs(change).max() < 1e-7:
+            break
+    return weights / scale
+
+
+def quantile(values: DataFrame, column: str, share: float, rows: int) -> float:
+    """The exact quantile of a column without nulls, between two rows in proportion; ``doc_id`` parts equal values among tasks."""
+    at = share * (rows - 1)
+    near = with_position(values.select(column, "doc_id"), [column, "doc_id"]).where(F.col(POS).isin(int(at) + 1, int(at) + 2)).orderBy(POS).collect()
+    return float(near[0][column] + (at - int(at)) * (near[-1][column] - near[0][column]))
 
 
-def learn_ranking(features: DataFrame, labels: DataFrame, most: int = 20_000) -> Ranking | None:
-    """Learn from about ``most`` labelled documents (``doc_id``, ``quality``), or from all if there are fewer.
+def learn_ranking(features: DataFrame, labels: DataFrame) -> Ranking | None:
+    """Learn from all labelled documents (``doc_id``, ``quality``).
 
-    Returns None unless both labels occur.
+    The threshold is the quantile of their strengths that has as many of them
+    below it as are not better. Returns None unless both labels occur.
     """
-    known = labels.where("quality is not null")
-    rate = most / max(1, known.count())
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < rate * (1 << 20)).select("doc_id", "quality")
-    rows = features.join(drawn, "doc_id").limit(2 * most).toPandas()
-    better = rows["quality"].to_numpy() == 1
-    if better.all() or not better.any():
+    known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("better"))
+    labelled = stage(features.join(known, "doc_id"), "labelled-features")
+    width = len(GROUPS) + 6
+    spreads = [F.stddev_pop(F.col("features")[i]) for i in range(width)]
+    total, better, *spread = labelled.agg(F.count("*"), F.count_if("better"), *spreads).first()
+    if better in (0, total):
         return None
-    return Ranking.learn(np.stack(rows["features"]).astype(float), better)
+    pairs = stage(preference_pairs(labelled, better, total - better), "preference-pairs")
+    ranking = Ranking(fit_weights(pairs, np.array(spread)))
+    strengths = labelled.select("doc_id", ranking.strength(F.col("features")).alias("strength"))
+    ranking.threshold = quantile(strengths, "strength", (total - better) / total, total)
+    return ranking
 
 
 def rank_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
