@@ -70,6 +70,23 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         assert abs(got[v] - rank[index[v]]) < 1e-9
 
 
+def test_pagerank_moves_only_ranks_and_shares_in_a_round(spark, monkeypatch):
+    from feedloom.operators.graph import pagerank
+
+    plans, kind = [], type(spark.range(1))
+    keep = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *a, **k: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, *a, **k))
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("a", "c", 3.0)], "src string, dst string, weight double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pagerank(edges, tol=1e-3).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Ranks to the links, shares to their targets, and ranks to their own sums; the links stay.
+    assert plans[-1].split("InMemoryRelation")[0].count("Exchange hashpartitioning") <= 3
+
+
 def test_two_hop_reach_matches_sql(spark, sf001):
     from tests.compare import assert_same
 
