@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.plans import ingest, protected, reports
 from feedloom.plans.ingest import FeedDelivery, FeedUnavailable, run_daily
-from feedloom.sinks.writers import archive_path, read_archive, write_archive
+from feedloom.sinks.writers import archive_path, read_archive, write_archive, write_table
 from feedloom.sources.tables import message_records, user_records, vault_keys
 from tests.compare import duck
 
@@ -24,6 +24,16 @@ def test_user_ingest_writes_stamped_recent_and_archive(spark, sf001):
     assert 0 < users.count() <= want
 
 
+def test_stored_tokens_take_less_room_than_their_text(spark, scratch_dir):
+    # Random text in the signs of encryption tokens, made up for the test.
+    path = f"{scratch_dir}/tokens"
+    tokens = spark.range(20_000).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 512))).alias("token"))
+    write_table(tokens, path)
+    stored = sum(os.path.getsize(f"{path}/{name}") for name in os.listdir(path) if name.endswith(".parquet"))
+    assert stored < 0.85 * 20_000 * 88
+    assert spark.read.parquet(path).exceptAll(tokens).count() == 0
+
+
 def test_archive_rerun_replaces_only_its_day(spark, scratch_dir):
     root = f"{scratch_dir}/archive"
     df = spark.range(5).withColumn("insert_date", F.lit("x"))
