@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Words whose ids are put in place at once; the places take more memory than the ids.
+PLACED = 1 << 16
+
 
 def tokenizer_json(path: str) -> str:
     """The content of a tokenizer file; it travels with the job, so executors need no file."""
@@ -81,10 +83,20 @@ class TextEncoder:
         self.ids = np.concatenate([self.ids, ids])
         return first
 
-    def _encode(self, texts: list[str]) -> int:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return self._append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts)
+    def _ids(self, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and how many each has.
+
+        ``at_once`` texts are encoded together: the tokenizer's own results take far more memory than the ids.
+        """
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for i in range(0, len(texts), at_once):
+            found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts[i : i + at_once], add_special_tokens=False)]
+            ids.append(np.concatenate(found))
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode(self, texts: list[str], at_once: int) -> int:
+        return self._append(*self._ids(texts, at_once))
 
     def _encode_words(self, words: list[str]) -> int:
         """Like ``_encode`` for words without white space at their ends or a NUL, a few hundred to a text."""
@@ -92,8 +104,7 @@ class TextEncoder:
             texts = [" ".join(["", *words[i : i + 500]]) for i in range(0, len(words), 500)]
         else:
             texts = [" \0 ".join([*words[i : i + 500], ""]) for i in range(0, len(words), 500)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+        ids, _ = self._ids(texts, at_once=16)
         if self.mark is None:
             return self._append(ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids)))
         marks = np.flatnonzero(ids == self.mark)
@@ -112,7 +123,7 @@ class TextEncoder:
         fit = np.fromiter((w != "" and not w[0].isspace() and not w[-1].isspace() and "\0" not in w for w in texts), bool, len(new))
         alone = [w for w, is_fit in zip(texts, fit.tolist(), strict=True) if is_fit]
         together = self.mark is not None or (before and self.opens_word.any())
-        first = self._encode_words(alone) if together else self._encode([before + w for w in alone])
+        first = self._encode_words(alone) if together else self._encode([before + w for w in alone], at_once=8192)
         entries[new[fit]] = np.arange(first, first + len(alone))
         many = int(np.count_nonzero(lasting[new]))
         known.update(zip(texts[:many], entries[new[:many]].tolist(), strict=True))
@@ -140,15 +151,20 @@ class TextEncoder:
         entries[firsts] = opening
         whole = np.flatnonzero(np.minimum.reduceat(entries, firsts) < 0)
         if len(whole):
-            at = self._encode(texts.take(pa.array(whole)).to_pylist())
+            at = self._encode(texts.take(pa.array(whole)).to_pylist(), at_once=16)
             for i, text in enumerate(whole):
                 entries[bounds[text] : bounds[text + 1]] = 0
                 entries[bounds[text]] = at + i
 
         counts = self.counts[entries]
         ends = np.cumsum(counts)
-        total = int(ends[-1])
-        ids = self.ids[np.repeat(self.starts[entries] - (ends - counts), counts) + np.arange(total)]
+        ids = np.empty(int(ends[-1]), np.uint32)
+        for i in range(0, len(entries), PLACED):
+            own, until = counts[i : i + PLACED], ends[i : i + PLACED]
+            first = until[0] - own[0]
+            places = np.arange(first, until[-1])
+            places += np.repeat(self.starts[entries[i : i + PLACED]] - (until - own), own)
+            ids[first : until[-1]] = self.ids[places]
         self.starts, self.counts = self.starts[: self.lasting], self.counts[: self.lasting]
         self.ids = self.ids[: self.starts[-1] + self.counts[-1]]
         return ids, np.concatenate([[0], ends])[bounds]

@@ -108,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content).encode
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
             ids, bounds = encode(batch.column("text"))
             rows, pieces = [], []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:], strict=False):
@@ -151,18 +151,16 @@ def place(pieces: DataFrame, capacity: int) -> DataFrame:
     places = places[np.lexsort((places[:, 1], places[:, 0]))]
     keys = (places[:, 0] << 48) + places[:, 1]
 
-    columns = pieces.columns
+    # Only two numbers of a piece go to the Python workers, never its ids.
+    @F.arrow_udf("sequence_id long, offset long")
+    def look_up(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        length, number = lengths.to_numpy(zero_copy_only=False), numbers.to_numpy(zero_copy_only=False)
+        row = places[np.searchsorted(keys, (length << 48) + number, side="right") - 1].reshape(-1, 5)
+        along = number - row[:, 1]
+        found = (row[:, 3] + along // row[:, 2], row[:, 4] + along % row[:, 2] * length)
+        return pa.StructArray.from_arrays([*map(pa.array, found)], names=["sequence_id", "offset"])
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("length", "_number"))
-            row = places[np.searchsorted(keys, (length << 48) + number, side="right") - 1].reshape(-1, 5)
-            along = number - row[:, 1]
-            found = (row[:, 3] + along // row[:, 2], row[:, 4] + along % row[:, 2] * length)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *map(pa.array, found)], names=[*columns, "sequence_id", "offset"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return numbered.select(*pieces.columns, "_number").mapInArrow(look_up, f"{schema}, sequence_id long, offset long")
+    return numbered.withColumn("_place", look_up("length", "_number")).select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:

@@ -83,3 +83,26 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, scratch_dir):
     found = read_token_store(spark, path, keys=[4, 7, 99], with_ids=True).collect()
     assert sorted((r.doc_id, r.ids) for r in found) == sorted((i, ids) for i, ids in expected if i in (4, 7))
     write_token_store(no_docs, f"{scratch_dir}/none", default_tokenizer("byte_bpe_50k.json"))
+
+
+def test_many_words_are_encoded_in_small_steps():
+    encoder, most = TextEncoder(tokenizer_json(default_tokenizer("word_bpe_49k.json"))), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            most.append(sum(map(len, texts)))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Watched()
+    text = " ".join(f"w{i}" for i in range(100_000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == direct("word_bpe_49k.json", text)
+    assert max(most) < len(text) / 5
+
+
+def test_ids_of_packed_pieces_stay_out_of_python_workers(odd_docs):
+    packed = pack_documents(odd_docs, default_tokenizer("word_bpe_49k.json"), with_ids=True)
+    plan_text = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan_text
+    expected = sorted(direct("word_bpe_49k.json", t or "") + [0] for i, t, *_ in ODD if i in (4, 5))
+    assert sorted(r.ids for r in packed.where("doc_id in (4, 5)").collect()) == expected
