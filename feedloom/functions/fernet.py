@@ -97,30 +97,34 @@ def fernet_decrypt(c: str | Column, key: str | FernetKey, strict: bool = True) -
     A token whose MAC, version or length is wrong is refused: with
     ``strict`` the query fails, otherwise the value is null. Null stays null.
     """
-    k = _key(key)
+    # Decode once and reference the result once: every check and the
+    # decryption read the same bytes, and nothing is evaluated twice.
     c = as_col(c)
+    return F.when(c.isNotNull(), F.transform(F.array(token_bytes(c)), lambda raw: open_token(raw, key, strict))[0])
 
-    refused = F.raise_error(F.lit("Fernet token refused: bad MAC, version or length")).cast("string")
 
-    def open_token(raw: Column) -> Column:
-        size = F.octet_length(raw)
-        signed = raw.substr(F.lit(1), size - F.lit(32))
-        mac = raw.substr(size - F.lit(31), F.lit(32))
-        sealed = raw.substr(F.lit(10), size - F.lit(41))
-        valid = (
-            raw.isNotNull()
-            & (size >= F.lit(OVERHEAD + 16))
-            & ((size - F.lit(OVERHEAD)) % 16 == 0)
-            & (raw.substr(F.lit(1), F.lit(1)) == F.lit(VERSION))
-            & (k.hmac(signed) == mac)
-        )
-        plain = F.decode(F.try_aes_decrypt(sealed, F.lit(k.encryption), F.lit("CBC"), F.lit("PKCS")), "UTF-8")
-        return F.when(F.coalesce(valid, F.lit(False)), plain).otherwise(None if not strict else refused)
+def token_bytes(token: str | Column) -> Column:
+    """The bytes that a token's text stands for; null if it is not base64."""
+    return F.try_to_binary(F.translate(as_col(token), "-_", "+/"), F.lit("base64"))
 
-    # Decode once and reference the result once: every check and the
-    # decryption read the same bytes, and nothing is evaluated twice.
-    raw = F.try_to_binary(F.translate(c, "-_", "+/"), F.lit("base64"))
-    return F.when(c.isNotNull(), F.transform(F.array(raw), open_token)[0])
+
+def open_token(raw: Column, key: str | FernetKey, strict: bool = True) -> Column:
+    """Like :func:`fernet_decrypt` for decoded tokens; ``raw`` must be bound once (it appears several times)."""
+    k = _key(key)
+    size = F.octet_length(raw)
+    signed = raw.substr(F.lit(1), size - F.lit(32))
+    mac = raw.substr(size - F.lit(31), F.lit(32))
+    sealed = raw.substr(F.lit(10), size - F.lit(41))
+    valid = (
+        raw.isNotNull()
+        & (size >= F.lit(OVERHEAD + 16))
+        & ((size - F.lit(OVERHEAD)) % 16 == 0)
+        & (raw.substr(F.lit(1), F.lit(1)) == F.lit(VERSION))
+        & (k.hmac(signed) == mac)
+    )
+    plain = F.decode(F.try_aes_decrypt(sealed, F.lit(k.encryption), F.lit("CBC"), F.lit("PKCS")), "UTF-8")
+    refused = F.raise_error(F.lit("Fernet token refused: bad MAC, version or length")).cast("string")
+    return F.when(F.coalesce(valid, F.lit(False)), plain).otherwise(None if not strict else refused)
 
 
 def fernet_token_length(n_bytes: int) -> int:

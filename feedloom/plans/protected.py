@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.fernet import fernet_decrypt, fernet_encrypt
+from feedloom.functions.fernet import open_token, token_bytes
 from feedloom.functions.text import EMAIL_PATTERN, PHONE_PATTERN
 from feedloom.operators.protect import decrypt_columns, encrypt_columns, rotate_columns
 from feedloom.plans.ingest import (
@@ -90,25 +90,15 @@ def token_tamper_check(spark: SparkSession, folder: str, wrong_key_name: str = "
     keys = vault_keys(spark, folder)
     key = active_key(keys, "message")
     wrong = named_key(keys, wrong_key_name)
-    bodies = message_records(spark, folder).where(F.col("message").isNotNull()).select("message")
-    tokens = bodies.select("message", fernet_encrypt("message", key).alias("token"))
-    checked = tokens.select(
-        "message",
-        # Bind each token once so the three checks see the same ciphertext.
-        F.transform(
-            F.array("token"),
-            lambda t: F.struct(
-                fernet_decrypt(t, key, strict=False).alias("intact"),
-                fernet_decrypt(tamper(t), key, strict=False).alias("tampered"),
-                fernet_decrypt(t, wrong, strict=False).alias("wrong_key"),
-            ),
-        )[0].alias("r"),
-    )
-    return checked.agg(
+    bodies = message_records(spark, folder).where(F.col("message").isNotNull())
+    tokens = encrypt_columns(bodies.select("message", F.col("message").alias("body")), ["body"], key)
+    # A generator binds the decoded tokens, so that the checks see the same bytes and run as generated code.
+    decoded = F.struct(token_bytes("body_en").alias("token"), token_bytes(tamper(F.col("body_en"))).alias("altered"))
+    return tokens.select("message", F.inline(F.array(decoded))).agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.count_if(F.col("r.intact") == F.col("message")).alias("intact_ok"),
-        F.count_if(F.col("r.tampered").isNull()).alias("tampered_rejected"),
-        F.count_if(F.col("r.wrong_key").isNull()).alias("wrong_key_rejected"),
+        F.count_if(open_token(F.col("token"), key, strict=False) == F.col("message")).alias("intact_ok"),
+        F.count_if(open_token(F.col("altered"), key, strict=False).isNull()).alias("tampered_rejected"),
+        F.count_if(open_token(F.col("token"), wrong, strict=False).isNull()).alias("wrong_key_rejected"),
     )
 
 

@@ -88,6 +88,11 @@ def test_protected_copies_hide_plaintext(spark, sf001):
     assert sorted(map(tuple, rt.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
+def test_tamper_check_runs_without_interpreted_functions(spark, sf001):
+    plan = protected.token_tamper_check(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+
+
 def test_tamper_check_counts_every_body(spark, sf001):
     row = protected.token_tamper_check(spark, sf001).first()
     n = message_records(spark, sf001).where(F.col("message").isNotNull()).count()
