@@ -1,20 +1,23 @@
 """Upserting records into a stored current-state table.
 
-The table is partitioned by a hash of its key. A merge reads and replaces only
-the partitions that its updates fall into.
+The table has a settled part with one row per key, and a part to which merges
+add their updates. A merge costs what it brings and not what is stored: the
+table is written anew only when the added rows outnumber the settled ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.operators.replace import read_stored, replace_partitions
 
-PART = "key_part"
+SETTLED = "settled"
+VERSION = "version"
 
 
 def newest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -45,24 +48,37 @@ def merge_current(stored: DataFrame | None, updates: DataFrame, key: str, order_
     return newest_per_key(both, key, order_by)
 
 
-def merge_stored(updates: DataFrame, path: str, key: str, order_by: Sequence[str], parts: int = 8) -> None:
-    """Merge ``updates`` into the table at ``path``, which has ``parts`` partitions (the same number at every merge).
+def merge_stored(updates: DataFrame, path: str, key: str, order_by: Sequence[str]) -> None:
+    """Merge ``updates`` into the table at ``path``.
 
     Repeating a merge, or merging older updates again, changes nothing. Read
-    the table with :func:`read_merged`. More ``parts`` suit larger tables:
-    a merge with few updates then leaves more of the table alone.
+    the table with :func:`read_merged`. Rows are stored as their key and a
+    struct of the other columns that starts with ``order_by``, so the greatest
+    struct of a key is its current row.
     """
-    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-    newest = newest_per_key(updates, key, order_by).withColumn(PART, part).persist()
-    try:
-        touched = [r[PART] for r in newest.select(PART).distinct().collect()]
-        if touched:
-            stored = read_stored(updates.sparkSession, path, newest.schema).where(F.col(PART).isin(touched))
-            replace_partitions(merge_current(stored, newest, key, order_by), path, PART)
-    finally:
-        newest.unpersist()
+    rest = [F.col(f"`{c}`") for c in updates.columns if c != key and c not in order_by]
+    versions = updates.where(F.col(order_by[0]).isNotNull()).select(key, F.struct(*order_by, *rest).alias(VERSION))
+    added = versions.withColumn(SETTLED, F.lit(False))
+    added.write.mode("append").partitionBy(SETTLED).parquet(path)
+    stored = read_stored(updates.sparkSession, path, added.schema)
+    rows = {r[SETTLED]: r["count"] for r in stored.groupBy(SETTLED).count().collect()}
+    if rows.get(False, 0) > rows.get(True, 0):
+        replace_partitions(greatest_versions(stored).withColumn(SETTLED, F.lit(True)), path, SETTLED)
+        # If the program stops before this, the added rows are merged twice, which changes nothing.
+        updates.sparkSession.createDataFrame([], versions.schema).write.mode("overwrite").parquet(f"{path}/{SETTLED}=false")
+
+
+def greatest_versions(stored: DataFrame) -> DataFrame:
+    """One row per key of a stored table, whose first column is the key."""
+    return stored.groupBy(stored.columns[0]).agg(F.max(VERSION).alias(VERSION))
 
 
 def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table that :func:`merge_stored` keeps at ``path``; without rows if nothing has been merged yet."""
-    return read_stored(spark, path, schema).select(*schema.names)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+    return greatest_versions(stored).select(stored.columns[0], f"{VERSION}.*").select(*schema.names)

@@ -52,7 +52,19 @@ def test_a_merge_replaces_only_the_partitions_of_its_keys(spark, scratch_dir):
     merge_stored(spark.createDataFrame([(str(i), 1) for i in range(100)], schema), scratch_dir, "k", ["n"])
     before = files()
     merge_stored(spark.createDataFrame([("7", 2)], schema), scratch_dir, "k", ["n"])
-    assert len({f.split("/")[-2] for f in files() - before}) == len({f.split("/")[-2] for f in before - files()}) == 1
+    assert len({f.split("/")[-2] for f in files() - before}) == 1 and not before - files()
     merge_stored(spark.createDataFrame([(None, None)], schema), scratch_dir, "k", ["n"])  # never inserted
     table = read_merged(spark, scratch_dir, spark.createDataFrame([], schema).schema)
     assert {r.k: r.n for r in table.collect()} == {str(i): 1 + (i == 7) for i in range(100)}
+
+
+def test_merges_write_in_proportion_to_their_updates(spark, scratch_dir):
+    table, written, seen = f"{scratch_dir}/table", 0, set()
+    for m in range(12):
+        merge_stored(spark.range(m * 10, m * 10 + 100).selectExpr("cast(id % 150 AS string) AS k", f"{m} AS n"), table, "k", ["n"])
+        new = {str(f) for f in pathlib.Path(table).rglob("*.parquet")} - seen
+        written += spark.read.parquet(*new).count()
+        seen |= new
+    assert written <= 3 * 12 * 100  # the updates, and at most twice as many rows when they are settled
+    merged = read_merged(spark, table, spark.createDataFrame([], "k string, n int").schema)
+    assert {int(r.k): r.n for r in merged.collect()} == {(m * 10 + i) % 150: m for m in range(12) for i in range(100)}
