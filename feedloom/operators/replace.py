@@ -32,7 +32,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     folder = fresh_dir(spark, "staged")
-    rows.write.parquet(folder)
+    rows.write.option("compression", "zstd").parquet(folder)
     yield spark.read.schema(rows.schema).parquet(folder)
     spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(folder)
 
@@ -44,4 +44,5 @@ def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
     into place only when all of them are written. A run that is repeated with
     the same rows leaves the same table.
     """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd")
+    writer.partitionBy(*by).parquet(path)

@@ -21,7 +21,7 @@ from feedloom.plans._sql import current_users_sql
 from feedloom.plans.ingest import register_user_views, write_reports
 from feedloom.plans.users import current_users
 from feedloom.session import fresh_dir
-from feedloom.sinks.writers import publish, read_archive, write_archive
+from feedloom.sinks.writers import publish, read_archive, restore_recent, write_archive, write_table
 from feedloom.sources.tables import user_records
 
 USER = ("userId",)
@@ -47,13 +47,30 @@ def flag_named(rows: DataFrame, id_columns: Sequence[str], named: DataFrame) ->
     return rows.withColumn("named", reduce(or_, [F.col(h).isNotNull() for h in hits])).drop(*hits)
 
 
-def erase_from_recent(spark: SparkSession, path: str, id_columns: Sequence[str], named: DataFrame) -> tuple[int, int]:
-    """Rewrite a recent copy without the named users' rows; return the rows before and the rows erased."""
+def without_named(rows: DataFrame, id_columns: Sequence[str], named: DataFrame) -> DataFrame:
+    """The ``rows`` that carry no id of a ``named`` user."""
+    return flag_named(rows, id_columns, named).where(~F.col("named")).drop("named")
+
+
+def erase_from_recent(
+    spark: SparkSession, path: str, archive: str, id_columns: Sequence[str], named: DataFrame
+) -> tuple[int, int]:
+    """Rewrite a recent copy without the named users' rows; return the rows before and the rows erased.
+
+    The archive has lost these rows already, so the copy is written from its
+    run date there. If that day does not hold as many rows as must stay, they
+    are taken from the copy itself.
+    """
     rows = spark.read.parquet(path)
     found = flag_named(rows.select(*id_columns), id_columns, named).agg(F.count("*"), F.count_if("named")).first()
     if found[1]:
-        with staged(flag_named(rows, id_columns, named).where(~F.col("named")).drop("named")) as kept:
-            kept.write.mode("overwrite").parquet(path)
+        run = rows.select(*PART_COLUMNS).first()
+        same_day = reduce(and_, [F.col(c) == run[c] for c in PART_COLUMNS])
+        if read_archive(spark, archive).where(same_day).count() == found[0] - found[1]:
+            restore_recent(spark, path, archive, dt.date(int(run.year), int(run.month), int(run.day)))
+        else:
+            with staged(without_named(rows, id_columns, named)) as kept:
+                write_table(kept, path)
     return tuple(found)
 
 
@@ -68,7 +85,7 @@ def erase_from_archive(spark: SparkSession, root: str, id_columns: Sequence[str]
     touched = [f"{d.year}-{d.month}-{d.day}" for d in days if d.erased]
     if touched:
         affected = rows.where(F.concat_ws("-", *PART_COLUMNS).isin(touched))
-        replace_partitions(flag_named(affected, id_columns, named).where(~F.col("named")).drop("named"), root, *PART_COLUMNS)
+        replace_partitions(without_named(affected, id_columns, named), root, *PART_COLUMNS)
     # A day without remaining rows is not among the replaced ones.
     nothing = spark.createDataFrame([], rows.drop(*PART_COLUMNS).schema)
     for d in days:
@@ -93,10 +110,10 @@ def erase_users(requests: DataFrame, out_root: str, protected_root: str) -> Data
     for root, datasets, suffix in ((out_root, CURATED, ""), (protected_root, PROTECTED, "_en")):
         for name, id_columns in datasets.items():
             recent, archive = f"{root}/{name}/recent", f"{root}/{name}/archive"
-            found = erase_from_recent(spark, recent, id_columns, named)
-            outcome.append((f"{name}{suffix}_recent", *found, spark.read.parquet(recent).count()))
             found = erase_from_archive(spark, archive, id_columns, named)
             outcome.append((f"{name}{suffix}_archive", *found, read_archive(spark, archive).count()))
+            found = erase_from_recent(spark, recent, archive, id_columns, named)
+            outcome.append((f"{name}{suffix}_recent", *found, spark.read.parquet(recent).count()))
     named.unpersist()
     left = {name: spark.read.parquet(f"{out_root}/{name}/recent") for name in CURATED}
     register_user_views(left)

@@ -93,9 +93,16 @@ def publish(
     spark = df.sparkSession
     d = as_date(run_date)
     stamped = stamp_run_date(df, d)
-    archived = write_archive(stamped.drop(*PART_COLUMNS), archive_root, d, **options)
-    recent = stamp_run_date(spark.read.parquet(archived).drop("insert_date"), d)
-    write_table(recent, recent_path, **options)
+    write_archive(stamped.drop(*PART_COLUMNS), archive_root, d, **options)
+    return restore_recent(spark, recent_path, archive_root, d, **options)
+
+
+def restore_recent(
+    spark: SparkSession, recent_path: str, archive_root: str, run_date: str | dt.date, **options: str
+) -> DataFrame:
+    """Write the recent copy anew from the run date's archive; return it as stored."""
+    archived = spark.read.parquet(archive_path(archive_root, run_date))
+    write_table(stamp_run_date(archived.drop("insert_date"), as_date(run_date)), recent_path, **options)
     return spark.read.parquet(recent_path)
 
 

@@ -5,10 +5,11 @@ import pathlib
 
 import pytest
 
+from feedloom.plans import privacy
 from feedloom.plans.graphs import DUPLICATE_ACCOUNTS_SQL, duplicate_accounts
 from feedloom.plans.ingest import FeedDelivery, run_daily
 from feedloom.plans.privacy import PUBLISH_ANONYMOUS_USERS_SQL, erase_users, export_user_data, publish_anonymous_users
-from feedloom.sinks.writers import read_archive, write_archive
+from feedloom.sinks.writers import publish, read_archive, write_archive
 from feedloom.sources.tables import message_records, user_records, vault_keys
 from tests.compare import assert_same, duck
 
@@ -45,6 +46,25 @@ def test_erasure_leaves_no_trace_and_repeats_to_nothing(spark, odd, scratch_dir)
     assert all(r.rows_erased == 0 and r.rows_left == done[r.dataset][2] for r in again)
 
 
+@pytest.mark.parametrize("archived_again", [False, True])
+def test_erasure_writes_the_recent_copy_from_the_archive(spark, scratch_dir, archived_again, monkeypatch):
+    staged_copies, stage = [], privacy.staged
+    monkeypatch.setattr(privacy, "staged", lambda rows: staged_copies.append(rows) or stage(rows))
+    rows = [("1", "2", "a"), ("2", "1", "b"), ("2", "3", "c"), ("2", "3", "c"), (None, " 1", "d"), (None, None, "e")]
+    messages = spark.createDataFrame(rows, "senderId string, receiverId string, message string")
+    recent, archive = f"{scratch_dir}/recent", f"{scratch_dir}/archive"
+    before = publish(messages, recent, archive, "2024-04-01")
+    columns = before.columns
+    if archived_again:  # the day's archive no longer holds the rows of the recent copy
+        write_archive(before.drop("day", "month", "year").limit(0), archive, "2024-04-01")
+    named = spark.createDataFrame([("1",)], "userId string")
+    privacy.erase_from_archive(spark, archive, privacy.MESSAGE, named)
+    assert privacy.erase_from_recent(spark, recent, archive, privacy.MESSAGE, named) == (6, 3)
+    left = spark.read.parquet(recent)
+    assert left.columns == columns and sorted(r.message for r in left.collect()) == ["c", "c", "e"]
+    assert len(staged_copies) == archived_again
+
+
 def test_export_holds_each_record_in_every_role(spark, odd, scratch_dir):
     users, messages = user_records(spark, odd), message_records(spark, odd)
     ids = duck(odd).execute("SELECT DISTINCT trim(id, ' ') FROM user_records WHERE trim(id, ' ') LIKE '%3'").fetchall()
