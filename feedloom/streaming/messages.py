@@ -11,6 +11,8 @@ from feedloom.functions.times import feed_time, utc_date
 from feedloom.operators.merge import merge_stored, read_merged
 from feedloom.plans.messages import message_table
 
+FILES_A_DAY = 8  # of the first deliveries that a micro-batch adds to a fetch day
+
 
 def _start(writer, trigger_once: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
@@ -40,7 +42,9 @@ def dedup_messages(
     first and the last micro-batch that had it. A micro-batch yields the ids
     that it had rows of; those whose two times are equal are new, and are
     written under ``batch=<id>/fetch_day=<day>``. So a batch costs what it
-    holds, not what came before, and an id is remembered for good. A replayed
+    holds, not what came before, and an id is remembered for good. Each day's
+    rows are gathered in at most ``FILES_A_DAY`` files, however many tasks
+    keep the state. A replayed
     batch has the state and the time of its first try and overwrites its own
     folder, so a restart never emits an id twice. The result does not depend
     on how rows are split into batches, given the feed arrives in
@@ -57,7 +61,8 @@ def dedup_messages(
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.where(F.col("since") == F.col("latest")).select("msgId", "first.*")
         fresh = fresh.withColumns({"createdAt": feed_time("createdAt"), "fetch_day": utc_date("fetched_at")})
-        fresh.write.mode("overwrite").partitionBy("fetch_day").parquet(f"{table_root}/batch={batch_id}")
+        gathered = fresh.repartition("fetch_day", F.pmod(F.xxhash64("msgId"), F.lit(FILES_A_DAY)))
+        gathered.write.mode("overwrite").partitionBy("fetch_day").parquet(f"{table_root}/batch={batch_id}")
 
     writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger_once)
