@@ -55,8 +55,9 @@ def _key(key: str | FernetKey) -> FernetKey:
 
 
 def _urlsafe_b64(binary: Column) -> Column:
-    # base64 wraps lines at 76 characters; tokens are one line.
-    return F.translate(F.regexp_replace(F.base64(binary), "[\r\n]", ""), "+/", "-_")
+    # base64 may wrap lines at 76 characters; tokens are one line. F.translate would look up every character.
+    text = F.replace(F.base64(binary), F.lit("\r\n"))
+    return F.replace(F.replace(text, F.lit("+"), F.lit("-")), F.lit("/"), F.lit("_"))
 
 
 def token_header(at_seconds: Column | None = None) -> Column:

@@ -89,3 +89,12 @@ def test_encryption_plans_no_python(spark):
     df = spark.createDataFrame([("v",)], "v string").select(fernet_encrypt("v", SPEC_KEY).alias("t"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_tokens_stay_on_one_line_without_a_search_of_every_character(spark):
+    tokens = encrypt_columns(spark.createDataFrame([(v,) for v in VALUES], "v string"), ["v"], SPEC_KEY)
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan and "regexp_replace(" not in plan
+    found = [r.v_en for r in tokens.collect() if r.v_en]
+    assert sorted(map(len, found)) == sorted(fernet_token_length(len(v.encode())) for v in VALUES if v is not None)
+    assert not any(set(t) & set("+/\r\n") for t in found)
